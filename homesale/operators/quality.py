@@ -44,8 +44,13 @@ def _false_if_null(c: Column) -> Column:
 
 
 def coerce_dates(df: DataFrame, columns=DATE_COLUMNS) -> DataFrame:
-    """Date text to timestamp_ntz; invalid text becomes null."""
-    return df.withColumns({c: to_timestamp_iso(c) for c in columns if c in df.columns})
+    """Date text to timestamp_ntz; invalid text becomes null. Typed columns are cast."""
+    out = {}
+    for c in columns:
+        if c in df.columns:
+            dtype = df.schema[c].dataType.simpleString()
+            out[c] = to_timestamp_iso(c) if dtype == "string" else F.col(c).cast("timestamp_ntz")
+    return df.withColumns(out)
 
 
 def coerce_numerics(df: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homesale.functions.text import null_if_missing, strip_whitespace
+from homesale.functions.text import ident, null_if_missing_sql, sql_literal, strip_sql
 
 RESIDENTIAL = "Residential"
 
@@ -15,23 +15,31 @@ RESIDENTIAL = "Residential"
 CONTACT_COLUMNS = ("ListAgentEmail", "UnparsedAddress")
 
 
-def is_residential_exact(column: str = "PropertyType") -> Column:
+def residential_exact_sql(column: str = "PropertyType") -> str:
     """True when the text is exactly 'Residential'; case, spaces and tabs count; null fails."""
-    return F.coalesce(F.col(column) == F.lit(RESIDENTIAL), F.lit(False))
+    return f"coalesce({ident(column)} = {sql_literal(RESIDENTIAL)}, false)"
 
 
-def is_residential_normalized(column: str = "PropertyType") -> Column:
+def residential_normalized_sql(column: str = "PropertyType") -> str:
     """True when the text, stripped of outer white space and lower-cased, is 'residential'."""
-    text = strip_whitespace(null_if_missing(column))
-    return F.coalesce(F.lower(text) == F.lit(RESIDENTIAL.lower()), F.lit(False))
+    text = strip_sql(null_if_missing_sql(ident(column)))
+    return f"coalesce(lower({text}) = {sql_literal(RESIDENTIAL.lower())}, false)"
+
+
+def is_residential_exact(column: str = "PropertyType") -> Column:
+    return F.expr(residential_exact_sql(column))
+
+
+def is_residential_normalized(column: str = "PropertyType") -> Column:
+    return F.expr(residential_normalized_sql(column))
 
 
 def residential_exact(df: DataFrame, column: str = "PropertyType") -> DataFrame:
-    return df.where(is_residential_exact(column))
+    return df.where(residential_exact_sql(column))
 
 
 def residential_normalized(df: DataFrame, column: str = "PropertyType") -> DataFrame:
-    return df.where(is_residential_normalized(column))
+    return df.where(residential_normalized_sql(column))
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -6,11 +6,14 @@ into one row per column; only the label frequencies group by a key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homesale.functions.text import (DECIMAL_PATTERN, INTEGER_PATTERN, category_label,
-                                     clean_currency, is_missing, percent, round_half_even)
+from homesale.functions.text import (DECIMAL_PATTERN, INTEGER_PATTERN, category_label_sql,
+                                     clean_currency_sql, ident, is_missing_sql, round_half_even,
+                                     sql_literal)
+from homesale.operators import sqlframe
+from homesale.operators.quality import pct_sql
 from homesale.operators.quantiles import approx_quantiles, exact_quantiles
 
 PROFILED_FIELDS = ("ClosePrice", "LivingArea", "DaysOnMarket")
@@ -22,24 +25,17 @@ OK, NO_VALUES, NOT_FOUND = "OK", "NO NUMERIC VALUES", "COLUMN NOT FOUND"
 NORMALIZED_FILTER_TEXT = "PropertyType cleaned with strip().lower() == 'residential'"
 
 
-def _unpivot(agg: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
-    return agg.select(F.inline(F.array(*[
-        F.struct(*[e.alias(n) for n, e in row.items()]) for row in rows])))
+def _type_name_sql(not_int: str, not_dec: str, present: str) -> str:
+    return (f"CASE WHEN {present} = 0 THEN 'double' WHEN {not_int} = 0 THEN 'bigint' "
+            f"WHEN {not_dec} = 0 THEN 'double' ELSE 'string' END")
 
 
-def inferred_type(c: str) -> tuple[Column, Column]:
-    """Aggregates telling whether every non-missing value is an integer / a decimal literal."""
-    present = ~is_missing(c)
-    not_int = F.count_if(present & ~F.col(c).rlike(INTEGER_PATTERN))
-    not_dec = F.count_if(present & ~F.col(c).rlike(DECIMAL_PATTERN))
-    return not_int, not_dec
-
-
-def _type_name(not_int: Column, not_dec: Column, present: Column) -> Column:
-    return (F.when(present == 0, F.lit("double"))
-            .when(not_int == 0, F.lit("bigint"))
-            .when(not_dec == 0, F.lit("double"))
-            .otherwise(F.lit("string")))
+def _type_aggs(c: str, i: int) -> list[str]:
+    """Counts of present values that are not integer / not decimal literals."""
+    x = ident(c)
+    present = f"NOT {is_missing_sql(x)}"
+    return [f"count_if({present} AND NOT {x} RLIKE {sql_literal(INTEGER_PATTERN)}) AS _i{i}",
+            f"count_if({present} AND NOT {x} RLIKE {sql_literal(DECIMAL_PATTERN)}) AS _d{i}"]
 
 
 def column_types(lines: DataFrame, columns) -> DataFrame:
@@ -50,13 +46,11 @@ def column_types(lines: DataFrame, columns) -> DataFrame:
     columns = list(columns)
     aggs = []
     for i, c in enumerate(columns):
-        not_int, not_dec = inferred_type(c)
-        aggs += [not_int.alias(f"_i{i}"), not_dec.alias(f"_d{i}"),
-                 F.count_if(~is_missing(c)).alias(f"_p{i}")]
-    agg = lines.agg(*aggs)
-    return _unpivot(agg, [{"column": F.lit(c),
-                           "dtype": _type_name(F.col(f"_i{i}"), F.col(f"_d{i}"), F.col(f"_p{i}"))}
-                          for i, c in enumerate(columns)])
+        aggs += _type_aggs(c, i) + [f"count_if(NOT {is_missing_sql(ident(c))}) AS _p{i}"]
+    agg = sqlframe.aggregate(lines, aggs)
+    return sqlframe.unpivot(agg, [{"column": sql_literal(c),
+                                   "dtype": _type_name_sql(f"_i{i}", f"_d{i}", f"_p{i}")}
+                                  for i, c in enumerate(columns)])
 
 
 def category_frequencies(lines: DataFrame, column: str = "PropertyType", digits: int = 2
@@ -65,24 +59,26 @@ def category_frequencies(lines: DataFrame, column: str = "PropertyType", digits:
 
     The grand total is summed from the grouped rows (one row per label), never from the lines.
     """
-    counts = lines.groupBy(category_label(column).alias(column)).agg(
-        F.count(F.lit(1)).alias("row_count"))
-    total = counts.agg(F.sum("row_count").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select(column, F.col("row_count").cast("bigint"),
-                    percent("row_count", "_total", digits).alias("row_percent")))
+    counts = sqlframe.run(f"""
+        SELECT {category_label_sql(ident(column))} AS {ident(column)}, count(1) AS row_count
+        FROM {{src}} GROUP BY 1""", src=lines)
+    return sqlframe.run(f"""
+        SELECT {ident(column)}, CAST(row_count AS BIGINT) AS row_count,
+               {pct_sql('row_count', 'sum(row_count) OVER ()', digits)} AS row_percent
+        FROM {{counts}}""", counts=counts)
 
 
-def filter_summary(lines: DataFrame, keep: Column, columns_before: int, columns_after: int,
+def filter_summary(lines: DataFrame, keep_sql: str, columns_before: int, columns_after: int,
                    text: str = NORMALIZED_FILTER_TEXT) -> DataFrame:
     """One row: rows before and after a filter, rows removed, and column counts."""
-    agg = lines.agg(F.count(F.lit(1)).alias("b"), F.count_if(keep).alias("a"))
-    return agg.select(F.lit(text).alias("filter_applied"),
-                      F.col("b").cast("bigint").alias("rows_before_filter"),
-                      F.col("a").cast("bigint").alias("rows_after_filter"),
-                      (F.col("b") - F.col("a")).cast("bigint").alias("rows_removed"),
-                      F.lit(columns_before).cast("bigint").alias("columns_before_filter"),
-                      F.lit(columns_after).cast("bigint").alias("columns_after_filter"))
+    return sqlframe.run(f"""
+        SELECT {sql_literal(text)} AS filter_applied,
+               CAST(count(1) AS BIGINT) AS rows_before_filter,
+               CAST(count_if({keep_sql}) AS BIGINT) AS rows_after_filter,
+               CAST(count(1) - count_if({keep_sql}) AS BIGINT) AS rows_removed,
+               CAST({columns_before} AS BIGINT) AS columns_before_filter,
+               CAST({columns_after} AS BIGINT) AS columns_after_filter
+        FROM {{src}}""", src=lines)
 
 
 def null_profile(lines: DataFrame, columns, with_dtype: bool = True, digits: int = 2
@@ -92,24 +88,22 @@ def null_profile(lines: DataFrame, columns, with_dtype: bool = True, digits: int
     Missing means null or a missing-value marker; any other text counts as present.
     """
     columns = list(columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = ["count(1) AS _rows"]
     for i, c in enumerate(columns):
-        aggs.append(F.count_if(is_missing(c)).alias(f"_m{i}"))
+        aggs.append(f"count_if({is_missing_sql(ident(c))}) AS _m{i}")
         if with_dtype:
-            not_int, not_dec = inferred_type(c)
-            aggs += [not_int.alias(f"_i{i}"), not_dec.alias(f"_d{i}")]
-    agg = lines.agg(*aggs)
+            aggs += _type_aggs(c, i)
+    agg = sqlframe.aggregate(lines, aggs)
     rows = []
     for i, c in enumerate(columns):
-        row = {"column": F.lit(c)}
+        row = {"column": sql_literal(c)}
         if with_dtype:
-            present = F.col("_rows") - F.col(f"_m{i}")
-            row["dtype"] = _type_name(F.col(f"_i{i}"), F.col(f"_d{i}"), present)
-        row["null_count"] = F.col(f"_m{i}").cast("bigint")
-        row["null_percent"] = percent(F.col(f"_m{i}"), F.col("_rows"), digits)
-        row["non_null_count"] = (F.col("_rows") - F.col(f"_m{i}")).cast("bigint")
+            row["dtype"] = _type_name_sql(f"_i{i}", f"_d{i}", f"(_rows - _m{i})")
+        row["null_count"] = f"CAST(_m{i} AS BIGINT)"
+        row["null_percent"] = pct_sql(f"_m{i}", "_rows", digits)
+        row["non_null_count"] = f"CAST(_rows - _m{i} AS BIGINT)"
         rows.append(row)
-    return _unpivot(agg, rows)
+    return sqlframe.unpivot(agg, rows)
 
 
 def high_null_columns(profile: DataFrame, threshold: float = 90.0) -> DataFrame:
@@ -125,7 +119,9 @@ def top_null_columns(profile: DataFrame, n: int = 20) -> DataFrame:
 
 def currency_cleaned(lines: DataFrame, fields=PROFILED_FIELDS) -> DataFrame:
     """Replace the profiled fields present in ``lines`` with their currency-cleaned numbers."""
-    return lines.withColumns({f: clean_currency(f) for f in fields if f in lines.columns})
+    present = set(lines.columns)
+    return sqlframe.with_columns(lines, {f: clean_currency_sql(ident(f)) for f in fields
+                                         if f in present})
 
 
 def numeric_distribution(values: DataFrame, fields=PROFILED_FIELDS, exact: bool = True,
@@ -141,15 +137,16 @@ def numeric_distribution(values: DataFrame, fields=PROFILED_FIELDS, exact: bool
     order = spark.range(1).select(F.posexplode(F.array(*[F.lit(f) for f in fields]))
                                   .alias("_order", "field"))
     if present:
-        aggs = [F.count(F.lit(1)).alias("_rows")]
+        aggs = ["count(1) AS _rows"]
         for i, f in enumerate(present):
-            aggs += [F.count(f).alias(f"_n{i}"), F.min(f).alias(f"_min{i}"),
-                     F.max(f).alias(f"_max{i}"), F.avg(f).alias(f"_mean{i}")]
-        agg = values.agg(*aggs)
-        simple = _unpivot(agg, [{"field": F.lit(f), "count": F.col(f"_n{i}"),
-                                 "missing_count": F.col("_rows") - F.col(f"_n{i}"),
-                                 "min": F.col(f"_min{i}"), "max": F.col(f"_max{i}"),
-                                 "mean": F.col(f"_mean{i}")} for i, f in enumerate(present)])
+            x = ident(f)
+            aggs += [f"count({x}) AS _n{i}", f"min({x}) AS _min{i}", f"max({x}) AS _max{i}",
+                     f"avg({x}) AS _mean{i}"]
+        agg = sqlframe.aggregate(values, aggs)
+        simple = sqlframe.unpivot(agg, [{"field": sql_literal(f), "count": f"_n{i}",
+                                         "missing_count": f"_rows - _n{i}", "min": f"_min{i}",
+                                         "max": f"_max{i}", "mean": f"_mean{i}"}
+                                        for i, f in enumerate(present)])
         quant = exact_quantiles if exact else approx_quantiles
         long = quant(values, present, list(DISTRIBUTION_PROBS.values()),
                      **({"accuracy": accuracy} if accuracy else {}))

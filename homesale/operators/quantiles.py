@@ -23,10 +23,10 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homesale.operators.joins import broadcast_if_small
 from homesale.session import checkpoint_root
 
 # Rank accuracy of the bracketing sketch: its rank error is at most n / SKETCH_ACCURACY.
@@ -66,19 +66,28 @@ def exact_quantiles(df: DataFrame, fields, probs, group_cols=(),
     """
     fields, probs, groups = list(fields), [float(p) for p in probs], list(group_cols)
     whole = whole_group_rows if whole_group_rows is not None else 4 * accuracy
-    spark = df.sparkSession
-    checkpoint_root(spark)
     keys = groups + ["_field"]
     k = len(probs)
     delta = 4.0 / accuracy
-    lo_fracs = [max(0.0, p - delta) for p in probs]
-    hi_fracs = [min(1.0, p + delta) for p in probs]
-
     long = _long_values(df, fields, groups)
-    stats = (long.groupBy(*keys)
-             .agg(F.count("_x").alias("_n"),
-                  F.percentile_approx("_x", lo_fracs + hi_fracs, accuracy).alias("_b"))
-             .checkpoint())
+
+    # Pass 1: value counts per (group, field); one small action reads their size and maximum.
+    counts = long.groupBy(*keys).agg(F.count("_x").alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = counts.agg(F.max("_n").alias("m"), F.count(F.lit(1)).alias("g")).first()
+    largest, n_keys = (summary["m"] or 0), summary["g"]
+    if largest > whole:
+        # Sketch only the large groups; the checkpoint keeps their brackets stable if
+        # executors are lost and work is recomputed.
+        checkpoint_root(df.sparkSession)
+        fracs = ([max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs])
+        big = counts.where(F.col("_n") > whole).select(*keys)
+        big = F.broadcast(big) if n_keys <= MAX_BROADCAST_GROUPS else big
+        sketches = (join_on_keys(long, big, keys).groupBy(*keys)
+                    .agg(F.percentile_approx("_x", fracs, accuracy).alias("_b")))
+        stats = join_on_keys(counts, sketches, keys, "left").checkpoint()
+    else:
+        stats = counts.withColumn("_b", F.lit(None).cast("array<double>"))
+    small_tables = n_keys * k <= MAX_BROADCAST_GROUPS
 
     n = F.col("_n")
     small = n <= F.lit(whole)
@@ -94,11 +103,11 @@ def exact_quantiles(df: DataFrame, fields, probs, group_cols=(),
                        .otherwise(F.element_at("_b", t + 1)).alias("_lo"),
                        F.when(small, F.lit(float("inf")))
                        .otherwise(F.element_at("_b", t + 1 + k)).alias("_hi")))
-    bounded = not groups
     intervals = targets.select(*keys, "_iv", "_lo", "_hi").distinct()
-    intervals = F.broadcast(intervals) if bounded else broadcast_if_small(
-        intervals, MAX_BROADCAST_GROUPS)
+    intervals = F.broadcast(intervals) if small_tables else intervals
 
+    # Pass 2: per bracket, one pre-aggregated row for the values below it and one row per
+    # distinct value inside it; a running count gives each value its rank range.
     marked = join_on_keys(long, intervals, keys).where(F.col("_x") <= F.col("_hi"))
     below_or_value = F.when(F.col("_x") < F.col("_lo"), F.lit(None)).otherwise(F.col("_x"))
     counted = (marked.select(*keys, "_iv", below_or_value.alias("_v"))
@@ -111,7 +120,7 @@ def exact_quantiles(df: DataFrame, fields, probs, group_cols=(),
 
     pick = targets.select(*keys, F.col("_iv").alias("_piv"), "_t", "_p", "_n", "_pos", "_rlo",
                           "_rhi")
-    pick = F.broadcast(pick) if bounded else broadcast_if_small(pick, MAX_BROADCAST_GROUPS)
+    pick = F.broadcast(pick) if small_tables else pick
     same_bracket = F.col("_r._piv") == F.col("_l._iv")
     covers = ((F.col("_r._rlo") < F.col("_l._end")) & (F.col("_r._rhi") >= F.col("_l._start")))
     matched = join_on_keys(ranked, pick, keys, extra=same_bracket & covers)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homesale.functions.dates import month_key
-from homesale.functions.text import round_half_even, to_timestamp_iso
+from homesale.functions.text import ident, to_timestamp_iso_sql
+from homesale.operators import sqlframe
 from homesale.operators.joins import broadcast_if_small
 
 # Row bound on the monthly rate table before broadcast (centuries of months).
@@ -36,34 +36,39 @@ def monthly_rates(weekly: DataFrame) -> DataFrame:
     not depend on the order in which partitions are summed; it is then rounded like every other
     reported value (scaled, half to even).
     """
-    rate = F.col("rate_30yr_fixed").cast("decimal(20,8)")
-    mean = F.avg(rate).cast("double")
-    return (weekly.groupBy(month_key("date").alias("year_month"))
-            .agg(round_half_even(mean, 3).alias("rate_30yr_fixed")))
+    return sqlframe.run("""
+        SELECT date_format(date, 'yyyy-MM') AS year_month,
+               rint(CAST(avg(CAST(rate_30yr_fixed AS DECIMAL(20,8))) AS DOUBLE) * 1000.0) / 1000.0
+                 AS rate_30yr_fixed
+        FROM {weekly} GROUP BY 1""", weekly=weekly)
 
 
 def attach_monthly_rate(df: DataFrame, rates: DataFrame, date_column: str) -> DataFrame:
     """Coerce ``date_column`` to a timestamp, key it by month and left-join the month's rate.
 
-    One output row per input row: the rate table has one row per month.
+    One output row per input row: the rate table has one row per month, and it is broadcast
+    behind a size check, so the rows are never shuffled for the join.
     """
-    keyed = df.withColumn(date_column, to_timestamp_iso(date_column)) \
-              .withColumn("year_month", month_key(date_column))
     rates = broadcast_if_small(rates.select("year_month", "rate_30yr_fixed"), MAX_RATE_MONTHS)
-    return keyed.join(rates, "year_month", "left").select(*keyed.columns, "rate_30yr_fixed")
+    items = [f"{to_timestamp_iso_sql('d.' + ident(c))} AS {ident(c)}" if c == date_column
+             else f"d.{ident(c)}" for c in df.columns]
+    return sqlframe.run(f"""
+        SELECT k.*, r.rate_30yr_fixed
+        FROM (SELECT *, date_format({ident(date_column)}, 'yyyy-MM') AS year_month
+              FROM (SELECT {', '.join(items)} FROM {{rows}} d)) k
+        LEFT JOIN {{rates}} r ON k.year_month = r.year_month""", rows=df, rates=rates)
 
 
 def rate_coverage(enriched: DataFrame, date_column: str) -> DataFrame:
     """One row: total rows, rows with a missing or invalid date and rows without a rate."""
-    return enriched.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col(date_column).isNull()).alias("missing_dates"),
-        F.count_if(F.col("rate_30yr_fixed").isNull()).alias("missing_rates"))
+    return sqlframe.aggregate(enriched, [
+        "count(1) AS total_rows", f"count_if({ident(date_column)} IS NULL) AS missing_dates",
+        "count_if(rate_30yr_fixed IS NULL) AS missing_rates"])
 
 
 def unmatched_months(enriched: DataFrame) -> DataFrame:
     """Rows without a rate per month; rows with no date form the null month."""
-    return (enriched.where(F.col("rate_30yr_fixed").isNull())
+    return (enriched.where("rate_30yr_fixed IS NULL")
             .groupBy("year_month").agg(F.count(F.lit(1)).alias("unmatched_rows")))
 
 

@@ -12,8 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesale.functions.text import to_double
-from homesale.operators import filters, quality
+from homesale.operators import filters, quality, sqlframe
 from homesale.plans import sqltext as q
 from homesale.plans.context import CLEANED_TYPE_COLUMNS, MarketData
 from homesale.session import fresh_work_dir
@@ -60,19 +59,21 @@ def _sold_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timeline_flags(spark: SparkSession, folder: str) -> DataFrame:
-    lines = quality.coerce_dates(_sold_lines(spark, folder))
-    return lines.select("line_id", *[e.alias(n) for n, e in quality.timeline_flag_columns().items()])
+    lines = quality.coerce_dates(_sold_lines(spark, folder).select("line_id", *quality.DATE_COLUMNS))
+    return sqlframe.select(lines, ["line_id"] + [f"{e} AS {n}" for n, e in
+                                                 quality.timeline_flag_sql().items()])
 
 
 def coordinate_flags(spark: SparkSession, folder: str) -> DataFrame:
-    lines = quality.coerce_numerics(_sold_lines(spark, folder), ("Latitude", "Longitude"))
-    return lines.select("line_id",
-                        *[e.alias(n) for n, e in quality.coordinate_flag_columns().items()])
+    lines = quality.coerce_numerics(_sold_lines(spark, folder).select("line_id", "Latitude",
+                                                                      "Longitude"))
+    return sqlframe.select(lines, ["line_id"] + [f"{e} AS {n}" for n, e in
+                                                 quality.coordinate_flag_sql().items()])
 
 
 def drop_invalid_numeric(spark: SparkSession, folder: str) -> DataFrame:
     cols = [c for _, c, _, _ in quality.INVALID_NUMERIC_RULES]
-    lines = _sold_lines(spark, folder).select("line_id", *[to_double(c).alias(c) for c in cols])
+    lines = quality.coerce_numerics(_sold_lines(spark, folder).select("line_id", *cols), cols)
     return quality.drop_invalid_numeric(lines)
 
 
@@ -82,13 +83,13 @@ def drop_contact_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_date_text(spark: SparkSession, folder: str) -> DataFrame:
-    lines = quality.coerce_dates(_sold_lines(spark, folder))
-    return lines.select("line_id", *quality.DATE_COLUMNS)
+    lines = _sold_lines(spark, folder).select("line_id", *quality.DATE_COLUMNS)
+    return quality.coerce_dates(lines)
 
 
 def coerce_numeric_text(spark: SparkSession, folder: str) -> DataFrame:
-    lines = quality.coerce_numerics(_sold_lines(spark, folder))
-    return lines.select("line_id", *quality.NUMERIC_COLUMNS)
+    lines = _sold_lines(spark, folder).select("line_id", *quality.NUMERIC_COLUMNS)
+    return quality.coerce_numerics(lines)
 
 
 def date_consistency_summary(spark: SparkSession, folder: str) -> DataFrame:

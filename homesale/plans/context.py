@@ -111,7 +111,7 @@ class MarketData:
         df = filters.require_columns(self.sold_with_rates, CLEANING_REQUIRED)
         df = quality.coerce_numerics(quality.coerce_dates(df),
                                      quality.NUMERIC_COLUMNS + ("rate_30yr_fixed",))
-        return self._keep(quality.add_coordinate_flags(quality.add_timeline_flags(df)))
+        return self._keep(quality.add_flags(df))
 
     @cached_property
     def cleaned(self) -> DataFrame:

@@ -25,6 +25,11 @@ DISTRICT_MEDIANS = {"median_close_price": ("ClosePrice", 0.5),
                     "median_days_on_market": ("DaysOnMarket", 0.5)}
 
 
+def exact_mean(column: str) -> F.Column:
+    """Mean of rates (three-decimal values) summed exactly, so it is independent of partitioning."""
+    return F.avg(F.col(column).cast("decimal(20,8)")).cast("double")
+
+
 class RowCountChangedError(RuntimeError):
     """Raised when the district join changed the number of rows."""
 
@@ -160,7 +165,7 @@ def county_monthly_market_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per county and close month: sales, unrounded exact medians and the mean rate."""
     return features.grouped_medians(
         _data(spark, folder).enriched, ["CountyOrParish", "YrMo"], DISTRICT_MEDIANS, "sales",
-        extra_aggs={"mean_rate": F.avg("rate_30yr_fixed")})
+        extra_aggs={"mean_rate": exact_mean("rate_30yr_fixed")})
 
 
 def engineered_metric_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +238,7 @@ DISTRICT_MARKET_SUMMARY_SQL = _median_sql(["DistrictName"], DISTRICT_MEDIANS, "s
 
 COUNTY_MONTHLY_MARKET_TREND_SQL = _median_sql(
     ["CountyOrParish", "YrMo"], DISTRICT_MEDIANS, "sales", None,
-    extra="avg(rate_30yr_fixed) AS mean_rate")
+    extra="CAST(avg(CAST(rate_30yr_fixed AS DECIMAL(20,8))) AS DOUBLE) AS mean_rate")
 
 _SEGMENT_LISTS = ", ".join(f"{q.sorted_values(f)} AS l_{name}"
                            for name, (f, _) in features.SEGMENT_MEDIANS.items())

@@ -23,18 +23,25 @@ from homesale.sources.sinks import read_table, write_report, write_table
 APPROX_ACCURACY = 10_000
 
 
+def aligned_column_count(data: MarketData) -> int:
+    """Columns of the union-by-name table of the chosen sold files (from the file list)."""
+    chosen = extracts.chosen_files(data.extract.files, "sold", data.months)
+    return len(extracts.aligned_columns(chosen, extracts.SOLD_COLUMNS))
+
+
 def _profile(data: MarketData) -> DataFrame:
     return profiling.null_profile(data.profile_residential, data.profile_columns)
 
 
 def profile_reports(data: MarketData) -> dict[str, DataFrame]:
     cols = data.profile_columns
+    n = aligned_column_count(data)
     null_summary = _profile(data)
     return {
         "raw_column_types": profiling.column_types(data.profile_lines, cols),
         "property_type_frequencies": profiling.category_frequencies(data.profile_lines),
         "residential_filter_summary": profiling.filter_summary(
-            data.profile_lines, filters.is_residential_normalized(), len(cols), len(cols)),
+            data.profile_lines, filters.residential_normalized_sql(), n, n),
         "null_profile": null_summary,
         "high_null_columns": profiling.high_null_columns(null_summary),
         "numeric_distribution": profiling.numeric_distribution(
@@ -44,6 +51,7 @@ def profile_reports(data: MarketData) -> dict[str, DataFrame]:
 
 def profile_job(data: MarketData, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Write the six profile reports and the filtered, currency-cleaned sold table."""
+    extracts.require_files(data.extract, "sold", data.months)
     out = {name: write_report(df, os.path.join(out_dir, name))
            for name, df in profile_reports(data).items()}
     out["filtered"] = write_table(profiling.currency_cleaned(data.profile_residential),
@@ -72,8 +80,8 @@ def property_type_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def residential_filter_summary(spark: SparkSession, folder: str) -> DataFrame:
     data = _data(spark, folder)
-    n = len(data.profile_columns)
-    return profiling.filter_summary(data.profile_lines, filters.is_residential_normalized(), n, n)
+    n = aligned_column_count(data)
+    return profiling.filter_summary(data.profile_lines, filters.residential_normalized_sql(), n, n)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesale.functions.text import null_if_missing
-from homesale.operators.joins import broadcast_if_small
+from homesale.functions.text import ident, null_if_missing_sql, sql_literal
+from homesale.operators import sqlframe
 
 # The months the market study covers, first and last inclusive.
 FIRST_MONTH = "202401"
@@ -47,9 +47,6 @@ LISTING_COLUMNS = (
 # The two trailing columns that only _filled files carry.
 FILL_COLUMNS = ("FillMethod", "FillTimestamp")
 
-# Row bound on the file list before it is broadcast: one row per monthly file.
-MAX_BROADCAST_FILES = 100_000
-
 
 def month_range(first: str = FIRST_MONTH, last: str = LAST_MONTH) -> list[str]:
     """All 'YYYYMM' months from first to last inclusive."""
@@ -92,21 +89,17 @@ def chosen_files(files: DataFrame, dataset: str, months: list[str] | None = None
     columns, which are dropped by position.
     """
     months = months or month_range()
-    f = files.where((F.col("dataset") == dataset) & F.col("file_month").isin(*months))
-    if fallback:
-        has_normal = (f.where(F.col("variant") == "normal")
-                      .select("file_month").distinct()
-                      .withColumn("_has_normal", F.lit(True)))
-        f = (f.join(F.broadcast(has_normal), "file_month", "left")
-             .where((F.col("variant") == "normal") | F.col("_has_normal").isNull())
-             .drop("_has_normal"))
-    else:
-        f = f.where(F.col("variant") == "normal")
-    read_header = F.when(F.col("variant") == "filled",
-                         F.slice("header", 1, F.greatest(F.size("header") - 2, F.lit(0)))
-                         ).otherwise(F.col("header"))
-    return f.select("file_name", "dataset", "file_month", "variant",
-                    read_header.alias("read_header"))
+    month_list = ", ".join(sql_literal(m) for m in months)
+    pick = ("variant = 'normal' OR NOT EXISTS (SELECT 1 FROM {files} g WHERE g.dataset = f.dataset "
+            "AND g.file_month = f.file_month AND g.variant = 'normal')" if fallback
+            else "variant = 'normal'")
+    return sqlframe.run(f"""
+        SELECT file_name, dataset, file_month, variant,
+               CASE WHEN variant = 'filled' THEN slice(header, 1, greatest(size(header) - 2, 0))
+                    ELSE header END AS read_header
+        FROM {{files}} f
+        WHERE dataset = {sql_literal(dataset)} AND file_month IN ({month_list}) AND ({pick})""",
+                        files=files)
 
 
 def aligned_columns(chosen: DataFrame, candidates: tuple[str, ...]) -> list[str]:
@@ -120,46 +113,54 @@ def aligned_columns(chosen: DataFrame, candidates: tuple[str, ...]) -> list[str]
 
 def read_chosen_lines(tables: ExtractTables, dataset: str, months: list[str] | None = None,
                       fallback: bool | None = None, keep_missing_tokens: bool = False,
-                      with_file: bool = False, require: bool = True) -> DataFrame:
+                      with_file: bool = False) -> DataFrame:
     """Lines of the chosen file of each month, aligned by column name.
 
     A column absent from a line's file header (after the filled-file trim) is null on that line;
-    missing-value markers become null unless ``keep_missing_tokens``. The file list is small and
-    bounded (one row per file), so it is broadcast to the line scan: no shuffle.
+    missing-value markers become null unless ``keep_missing_tokens``. The chosen-file list has
+    at most one file per month, so it is broadcast to the line scan: no shuffle.
     """
     if fallback is None:
         fallback = dataset == "sold"
     candidates = SOLD_COLUMNS if dataset == "sold" else LISTING_COLUMNS
-    chosen = chosen_files(tables.files, dataset, months, fallback)
-    columns = aligned_columns(chosen, candidates)
-    if require and not columns:
-        raise FileNotFoundError(f"no {dataset} extract file was found for the requested months")
-    has = [F.array_contains("read_header", c).alias(f"_has_{c}") for c in columns]
-    chosen = chosen.select("file_name", "file_month", "variant", *has)
     lines = tables.lines(dataset)
-    joined = lines.join(broadcast_if_small(chosen, MAX_BROADCAST_FILES),
-                        lines["source_file"] == chosen["file_name"])
-    out = [F.col("line_id")]
+    present = set(lines.columns)
+    columns = [c for c in candidates if c in present]
+    chosen = chosen_files(tables.files, dataset, months, fallback)
+    items = ["l.line_id"]
     for c in columns:
-        value = F.col(c) if keep_missing_tokens else null_if_missing(c)
-        out.append(F.when(F.col(f"_has_{c}"), value).cast("string").alias(c))
+        value = f"l.{ident(c)}" if keep_missing_tokens else null_if_missing_sql(f"l.{ident(c)}")
+        items.append(f"CAST(CASE WHEN array_contains(f.read_header, {sql_literal(c)}) "
+                     f"THEN {value} END AS STRING) AS {ident(c)}")
     if with_file:
-        out += [F.col("file_month"), F.col("variant")]
-    return joined.select(*out)
+        items += ["f.file_month", "f.variant"]
+    return sqlframe.run(f"""
+        SELECT /*+ BROADCAST(f) */ {', '.join(items)}
+        FROM {{lines}} l JOIN {{chosen}} f ON l.source_file = f.file_name""",
+                        lines=lines, chosen=chosen)
+
+
+def require_files(tables: ExtractTables, dataset: str, months: list[str] | None = None,
+                  fallback: bool | None = None) -> None:
+    """Raise when no file of ``dataset`` is listed for the months (reads the file list only)."""
+    if fallback is None:
+        fallback = dataset == "sold"
+    if chosen_files(tables.files, dataset, months, fallback).limit(1).count() == 0:
+        raise FileNotFoundError(f"no {dataset} extract file was found for the requested months")
 
 
 def null_missing_tokens(df: DataFrame, exclude: tuple[str, ...] = ("line_id", "source_file"),
                         drop: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """Every text column with missing-value markers turned into null; other columns unchanged."""
-    cols = []
+    items = []
     for field in df.schema.fields:
         if field.name in drop:
             continue
         if field.name not in exclude and field.dataType.simpleString() == "string":
-            cols.append(null_if_missing(field.name).alias(field.name))
+            items.append(f"{null_if_missing_sql(ident(field.name))} AS {ident(field.name)}")
         else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
+            items.append(ident(field.name))
+    return sqlframe.select(df, items)
 
 
 def union_lines_by_name(tables: ExtractTables) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homesale.functions.dates import calendar_month, calendar_year, floor_days_between, month_key
-from homesale.functions.text import percent, round_half_even
-from homesale.operators.quality import usable_point
+from homesale.functions.text import ident, percent, round_half_even, sql_literal
+from homesale.operators import sqlframe
+from homesale.operators.quality import pct_sql, usable_point_sql
 from homesale.operators.quantiles import exact_quantiles, join_on_keys, widen, with_quantiles
 
 ENGINEERED_COLUMNS = ("PriceRatio", "CloseToOriginalListRatio", "PricePerSqFt", "Year", "Month",
@@ -23,31 +23,40 @@ SAMPLE_COLUMNS = ("line_id", "ListingKey", "CountyOrParish", "CloseDate", "Purch
                   "DaysOnMarket", "Latitude", "Longitude") + ENGINEERED_COLUMNS
 
 
-def _ratio(num: str, den: str) -> Column:
-    return F.when(F.col(den) > 0, F.col(num) / F.col(den))
+MICROS_PER_DAY = 86_400_000_000
 
 
-def price_metric_columns() -> dict[str, Column]:
-    ratio = _ratio("ClosePrice", "OriginalListPrice")
+def _ratio_sql(num: str, den: str) -> str:
+    return f"CASE WHEN {ident(den)} > 0 THEN {ident(num)} / {ident(den)} END"
+
+
+def _floor_days_sql(start: str, end: str) -> str:
+    d = f"timestampdiff(MICROSECOND, {ident(start)}, {ident(end)})"
+    return (f"CAST(({d} - pmod({d}, {MICROS_PER_DAY}L)) DIV {MICROS_PER_DAY}L AS BIGINT)")
+
+
+def price_metric_sql() -> dict[str, str]:
+    ratio = _ratio_sql("ClosePrice", "OriginalListPrice")
     return {"PriceRatio": ratio, "CloseToOriginalListRatio": ratio,
-            "PricePerSqFt": _ratio("ClosePrice", "LivingArea")}
+            "PricePerSqFt": _ratio_sql("ClosePrice", "LivingArea")}
 
 
-def calendar_columns(date: str = "CloseDate") -> dict[str, Column]:
-    return {"Year": calendar_year(date), "Month": calendar_month(date), "YrMo": month_key(date)}
+def calendar_sql(date: str = "CloseDate") -> dict[str, str]:
+    d = ident(date)
+    return {"Year": f"CAST(year({d}) AS BIGINT)", "Month": f"CAST(month({d}) AS BIGINT)",
+            "YrMo": f"date_format({d}, 'yyyy-MM')"}
 
 
-def duration_columns() -> dict[str, Column]:
-    return {"ListingToContractDays": floor_days_between("ListingContractDate",
-                                                        "PurchaseContractDate"),
-            "ContractToCloseDays": floor_days_between("PurchaseContractDate", "CloseDate")}
+def duration_sql() -> dict[str, str]:
+    """Elapsed time floored to whole days: -6 hours is -1, 23:00 to 01:00 next day is 0."""
+    return {"ListingToContractDays": _floor_days_sql("ListingContractDate",
+                                                     "PurchaseContractDate"),
+            "ContractToCloseDays": _floor_days_sql("PurchaseContractDate", "CloseDate")}
 
 
 def add_market_metrics(df: DataFrame) -> DataFrame:
     """Price ratios, price per square foot, calendar parts and timeline durations."""
-    return (df.withColumns(price_metric_columns())
-            .withColumns(calendar_columns())
-            .withColumns(duration_columns()))
+    return sqlframe.with_columns(df, {**price_metric_sql(), **calendar_sql(), **duration_sql()})
 
 
 MEDIAN = 0.5
@@ -98,12 +107,11 @@ def metric_completeness(enriched: DataFrame, columns=ENGINEERED_COLUMNS, digits:
                         ) -> DataFrame:
     """Per engineered column: rows where it is populated and their percent."""
     columns = list(columns)
-    agg = enriched.agg(F.count(F.lit(1)).alias("_rows"),
-                       *[F.count(c).alias(f"_n{i}") for i, c in enumerate(columns)])
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("metric"), F.col(f"_n{i}").cast("bigint").alias("populated_rows"),
-                 percent(F.col(f"_n{i}"), F.col("_rows"), digits).alias("populated_percent"))
-        for i, c in enumerate(columns)])))
+    agg = sqlframe.aggregate(enriched, ["count(1) AS _rows"] + [
+        f"count({ident(c)}) AS _n{i}" for i, c in enumerate(columns)])
+    return sqlframe.unpivot(agg, [
+        {"metric": sql_literal(c), "populated_rows": f"CAST(_n{i} AS BIGINT)",
+         "populated_percent": pct_sql(f"_n{i}", "_rows", digits)} for i, c in enumerate(columns)])
 
 
 def complete_sample(enriched: DataFrame, rows: int = 25, required=ENGINEERED_COLUMNS,
@@ -118,24 +126,23 @@ def complete_sample(enriched: DataFrame, rows: int = 25, required=ENGINEERED_COL
 
 def district_mapping_summary(enriched: DataFrame, unified: DataFrame) -> DataFrame:
     """Seven counts: total, usable, unusable, matched and unmatched rows; polygons and names."""
-    rows = enriched.agg(F.count(F.lit(1)).alias("total"),
-                        F.count_if(usable_point()).alias("usable"),
-                        F.count("DistrictName").alias("matched"))
-    polys = unified.agg(F.count(F.lit(1)).alias("polygons"),
-                        F.count_distinct("DistrictName").alias("names"))
-    both = rows.crossJoin(F.broadcast(polys))
     checks = [
-        ("Total property rows", F.col("total")),
-        ("Rows with usable California coordinates", F.col("usable")),
-        ("Rows excluded for unusable coordinates", F.col("total") - F.col("usable")),
-        ("Rows matched to a Unified district", F.col("matched")),
-        ("Usable-coordinate rows without a district match", F.col("usable") - F.col("matched")),
-        ("Unified polygon records in source", F.col("polygons")),
-        ("Unique Unified district names in source", F.col("names")),
+        ("Total property rows", "total"),
+        ("Rows with usable California coordinates", "usable"),
+        ("Rows excluded for unusable coordinates", "total - usable"),
+        ("Rows matched to a Unified district", "matched"),
+        ("Usable-coordinate rows without a district match", "usable - matched"),
+        ("Unified polygon records in source", "polygons"),
+        ("Unique Unified district names in source", "names"),
     ]
-    return both.select(F.inline(F.array(*[
-        F.struct(F.lit(label).alias("check"), expr.cast("bigint").alias("rows"))
-        for label, expr in checks])))
+    structs = ", ".join(f"named_struct('check', {sql_literal(label)}, 'rows', CAST({expr} AS BIGINT))"
+                        for label, expr in checks)
+    return sqlframe.run(f"""
+        SELECT inline(array({structs}))
+        FROM (SELECT count(1) AS total, count_if({usable_point_sql()}) AS usable,
+                     count(DistrictName) AS matched FROM {{enriched}})
+        CROSS JOIN (SELECT count(1) AS polygons, count(DISTINCT DistrictName) AS names
+                    FROM {{unified}})""", enriched=enriched, unified=unified)
 
 
 DISTRIBUTION_METRICS = ("PriceRatio", "PricePerSqFt", "ListingToContractDays",

@@ -6,9 +6,10 @@ fence table has one row, so it is broadcast to every partition and flagging is a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from homesale.functions.text import ident, sql_literal
+from homesale.operators import sqlframe
 from homesale.operators.quantiles import approx_quantiles, exact_quantiles, widen
 
 OUTLIER_FIELDS = ("ClosePrice", "LivingArea", "DaysOnMarket")
@@ -22,101 +23,86 @@ def flag_name(field: str) -> str:
 
 def iqr_fences(df: DataFrame, fields=OUTLIER_FIELDS, exact: bool = True,
                accuracy: int | None = None) -> DataFrame:
-    """One row per field: ``field, q1, q3, iqr, lower_bound, upper_bound`` (unrounded).
+    """One row per field: ``_order, field, q1, q3, iqr, lower_bound, upper_bound`` (unrounded).
 
     Fields without a non-null value get null fences and flag nothing.
     """
     fields = list(fields)
     quant = exact_quantiles if exact else approx_quantiles
     long = quant(df, fields, [0.25, 0.75], **({"accuracy": accuracy} if accuracy else {}))
-    q = long.groupBy("field").agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
-        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"))
-    names = df.sparkSession.range(1).select(
-        F.posexplode(F.array(*[F.lit(f) for f in fields])).alias("_order", "field"))
-    iqr = F.col("q3") - F.col("q1")
-    m = F.lit(IQR_MULTIPLIER)
-    return (names.join(q, "field", "left")
-            .select("_order", "field", "q1", "q3", iqr.alias("iqr"),
-                    (F.col("q1") - m * iqr).alias("lower_bound"),
-                    (F.col("q3") + m * iqr).alias("upper_bound")))
-
-
-def _fence_row(fences: DataFrame, fields: list[str]) -> DataFrame:
-    """The fences as one row of ``<field>_lower, <field>_upper`` columns."""
-    aggs = []
-    for f in fields:
-        aggs.append(F.max(F.when(F.col("field") == f, F.col("lower_bound"))).alias(f"_{f}_lower"))
-        aggs.append(F.max(F.when(F.col("field") == f, F.col("upper_bound"))).alias(f"_{f}_upper"))
-    return fences.agg(*aggs)
-
-
-def outside(field: str) -> Column:
-    v = F.col(field)
-    hit = (v < F.col(f"_{field}_lower")) | (v > F.col(f"_{field}_upper"))
-    return F.coalesce(v.isNotNull() & hit, F.lit(False))
+    names = ", ".join(f"named_struct('_order', {i}, 'field', {sql_literal(f)})"
+                      for i, f in enumerate(fields))
+    m = IQR_MULTIPLIER
+    return sqlframe.run(f"""
+        SELECT _order, field, q1, q3, q3 - q1 AS iqr, q1 - {m} * (q3 - q1) AS lower_bound,
+               q3 + {m} * (q3 - q1) AS upper_bound
+        FROM (SELECT inline(array({names})))
+        LEFT JOIN (SELECT field AS _f, max(CASE WHEN p = CAST(0.25 AS DOUBLE) THEN value END) AS q1,
+                          max(CASE WHEN p = CAST(0.75 AS DOUBLE) THEN value END) AS q3
+                   FROM {{long}} GROUP BY field) q ON field = q._f""", long=long)
 
 
 def flag_outliers(df: DataFrame, fences: DataFrame, fields=OUTLIER_FIELDS) -> DataFrame:
     """Add ``<field>_outlier_flag`` per field and their OR; every row is kept.
 
-    A value on a fence, and a null, is not flagged.
+    A value on a fence, and a null, is not flagged. The fences are one row, broadcast.
     """
     fields = list(fields)
-    flagged = df.crossJoin(F.broadcast(_fence_row(fences, fields)))
-    flags = {flag_name(f): outside(f) for f in fields}
-    any_flag = F.lit(False)
-    for f in fields:
-        any_flag = any_flag | F.col(flag_name(f))
-    return flagged.withColumns(flags).withColumn(ANY_FLAG, any_flag).select(
-        *df.columns, *flags, ANY_FLAG)
+    bounds = ", ".join(
+        f"max(CASE WHEN field = {sql_literal(f)} THEN lower_bound END) AS _lo{i}, "
+        f"max(CASE WHEN field = {sql_literal(f)} THEN upper_bound END) AS _hi{i}"
+        for i, f in enumerate(fields))
+    flags = [f"coalesce(d.{ident(f)} IS NOT NULL AND (d.{ident(f)} < _lo{i} OR "
+             f"d.{ident(f)} > _hi{i}), false)" for i, f in enumerate(fields)]
+    items = [f"{flag} AS {ident(flag_name(f))}" for flag, f in zip(flags, fields)]
+    items.append(f"({' OR '.join(flags)}) AS {ANY_FLAG}")
+    return sqlframe.run(f"""
+        SELECT /*+ BROADCAST(b) */ d.*, {', '.join(items)}
+        FROM {{rows}} d CROSS JOIN (SELECT {bounds} FROM {{fences}}) b""", rows=df, fences=fences)
 
 
 def drop_outliers(flagged: DataFrame) -> DataFrame:
     """Rows with no outlier flag; the flag columns stay."""
-    return flagged.where(~F.col(ANY_FLAG))
+    return flagged.where(f"NOT {ANY_FLAG}")
 
 
 def threshold_report(flagged: DataFrame, fences: DataFrame, fields=OUTLIER_FIELDS) -> DataFrame:
     """The fences with the number of rows each field's flag marks."""
     fields = list(fields)
-    counts = flagged.agg(*[F.count_if(F.col(flag_name(f))).alias(f"_c{i}")
-                           for i, f in enumerate(fields)])
-    counts = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f"_c{i}").cast("bigint").alias("outlier_rows"))
-        for i, f in enumerate(fields)])))
-    return (fences.join(F.broadcast(counts), "field")
-            .orderBy("_order")
-            .select("field", "q1", "q3", "iqr", "lower_bound", "upper_bound", "outlier_rows"))
+    counts = ", ".join(f"named_struct('field', {sql_literal(f)}, 'outlier_rows', "
+                       f"CAST(count_if({ident(flag_name(f))}) AS BIGINT))" for f in fields)
+    return sqlframe.run(f"""
+        SELECT f.field, q1, q3, iqr, lower_bound, upper_bound, c.outlier_rows
+        FROM {{fences}} f JOIN (SELECT inline(array({counts})) FROM {{flagged}}) c
+          ON f.field = c.field
+        ORDER BY f._order""", fences=fences, flagged=flagged)
 
 
 def before_after(flagged: DataFrame, fields=OUTLIER_FIELDS) -> DataFrame:
     """Row count and each field's exact median over all rows and over unflagged rows."""
     fields = list(fields)
-    keep = ~F.col(ANY_FLAG)
     cols = {}
     for f in fields:
-        cols[f"b_{f}"] = F.col(f)
-        cols[f"a_{f}"] = F.when(keep, F.col(f))
-    values = flagged.select(ANY_FLAG, *[e.alias(n) for n, e in cols.items()])
+        cols[f"b_{f}"] = ident(f)
+        cols[f"a_{f}"] = f"CASE WHEN NOT {ANY_FLAG} THEN {ident(f)} END"
+    values = sqlframe.select(flagged, [f"{e} AS {ident(n)}" for n, e in cols.items()])
     long = exact_quantiles(values, list(cols), [0.5])
     med = widen(long, [], {n: (n, 0.5) for n in cols})
-    counts = flagged.agg(F.count(F.lit(1)).alias("_before"), F.count_if(keep).alias("_after"))
-    both = counts.crossJoin(F.broadcast(med))
-    rows = [F.struct(F.lit("Dataset rows").alias("metric"),
-                     F.col("_before").cast("double").alias("before_filtering"),
-                     F.col("_after").cast("double").alias("after_filtering"))]
-    rows += [F.struct(F.lit(f"Median {f}").alias("metric"),
-                      F.col(f"b_{f}").alias("before_filtering"),
-                      F.col(f"a_{f}").alias("after_filtering")) for f in fields]
-    return both.select(F.inline(F.array(*rows)))
+    rows = ["named_struct('metric', 'Dataset rows', 'before_filtering', CAST(_before AS DOUBLE), "
+            "'after_filtering', CAST(_after AS DOUBLE))"]
+    rows += [f"named_struct('metric', {sql_literal('Median ' + f)}, 'before_filtering', "
+             f"m.{ident('b_' + f)}, 'after_filtering', m.{ident('a_' + f)})" for f in fields]
+    return sqlframe.run(f"""
+        SELECT inline(array({', '.join(rows)}))
+        FROM (SELECT count(1) AS _before, count_if(NOT {ANY_FLAG}) AS _after FROM {{flagged}})
+        CROSS JOIN {{med}} m""", flagged=flagged, med=med)
 
 
 def outliers_by_group(flagged: DataFrame, key: str = "CountyOrParish", fields=OUTLIER_FIELDS,
                       names=("close_price_outliers", "living_area_outliers",
                              "days_on_market_outliers")) -> DataFrame:
     """Per group: rows, rows flagged per field and rows with any flag (fences stay global)."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count_if(F.col(flag_name(f))).alias(n) for f, n in zip(fields, names)]
-    aggs.append(F.count_if(F.col(ANY_FLAG)).alias("any_outlier"))
-    return flagged.groupBy(key).agg(*aggs)
+    aggs = ["count(1) AS rows"]
+    aggs += [f"count_if({ident(flag_name(f))}) AS {n}" for f, n in zip(fields, names)]
+    aggs.append(f"count_if({ANY_FLAG}) AS any_outlier")
+    return sqlframe.aggregate(flagged, aggs, [key])

@@ -4,12 +4,14 @@ Spark's exact ``percentile`` keeps every value of a group in one aggregation buf
 global quantile, or a county holding a third of all sales, would be computed by one task. The
 exact operator here never does that:
 
-1. One aggregate per (group, field) gives the value count ``n`` and a mergeable quantile
-   sketch (``percentile_approx``, built with partial aggregation on every partition).
+1. One aggregate per (group, field) gives the value count ``n``; it is written to the shared
+   checkpoint folder (small: one row per group and field) and a small action reads the
+   number of groups and the largest count.
 2. For each wanted fraction ``p`` the target ranks are ``floor((n-1)p)`` and ``ceil((n-1)p)``.
-   In a large group the sketch brackets them: the values at fractions ``p - d`` and ``p + d``
-   (``d`` a few times the sketch's rank error) enclose both ranks. A small group's bracket is
-   the whole group.
+   A group with more than ``whole_group_rows`` values gets a mergeable quantile sketch
+   (``percentile_approx``, built with partial aggregation on every partition); the values at
+   fractions ``p - d`` and ``p + d`` (``d`` a few times the sketch's rank error) bracket both
+   ranks. A smaller group's bracket is the whole group.
 3. A second pass counts, per bracket, the values below it (pre-aggregated to one row per map
    partition) and keeps the distinct values inside it with their counts. A running sum over
    each bracket, which holds at most ``whole_group_rows`` or about ``2 d n`` values, gives
@@ -21,13 +23,11 @@ with the mean of the two values when ``f`` is one half (the usual median of an e
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import DataFrame
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from homesale.session import checkpoint_root
+from homesale.functions.text import ident, sql_literal
+from homesale.operators import sqlframe
+from homesale.sources.sinks import materialize
 
 # Rank accuracy of the bracketing sketch: its rank error is at most n / SKETCH_ACCURACY.
 SKETCH_ACCURACY = 100_000
@@ -35,25 +35,25 @@ SKETCH_ACCURACY = 100_000
 MAX_BROADCAST_GROUPS = 200_000
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
-                 extra: Column | None = None) -> DataFrame:
-    """Join on ``keys`` treating null keys as equal; key columns come from ``left``."""
-    l, r = left.alias("_l"), right.alias("_r")
-    conds = [F.col(f"_l.`{k}`").eqNullSafe(F.col(f"_r.`{k}`")) for k in keys]
-    if extra is not None:
-        conds.append(extra)
-    cond = reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
-    joined = l.join(r, cond, how)
-    left_cols = [F.col(f"_l.`{c}`") for c in left.columns]
-    right_cols = [F.col(f"_r.`{c}`") for c in right.columns if c not in keys]
-    return joined.select(*left_cols, *right_cols)
+def double_list(values) -> str:
+    """SQL list of double literals (a bare 0.25 would be a decimal in Spark SQL)."""
+    return ", ".join(f"CAST({float(v)!r} AS DOUBLE)" for v in values)
+
 
+def null_safe_on(keys, left: str, right: str) -> str:
+    """Join condition on ``keys`` with null keys equal."""
+    return " AND ".join(f"{left}.{ident(k)} <=> {right}.{ident(k)}" for k in keys) or "TRUE"
 
-def _long_values(df: DataFrame, fields: list[str], group_cols: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(f).alias("_field"), F.col(f).cast("double").alias("_x"))
-                      for f in fields])
-    return (df.select(*[F.col(g) for g in group_cols], F.inline(pairs))
-            .where(F.col("_x").isNotNull()))
+
+def long_values(df: DataFrame, fields, group_cols=()) -> DataFrame:
+    """One row per (row, field) with a non-null value: ``*group_cols, _field, _x``."""
+    groups = [ident(g) for g in group_cols]
+    pairs = ", ".join(f"named_struct('_field', {sql_literal(f)}, '_x', CAST({ident(f)} AS DOUBLE))"
+                      for f in fields)
+    g = ", ".join(groups + [""])
+    return sqlframe.run(f"""
+        SELECT * FROM (SELECT {g} inline(array({pairs})) FROM {{src}}) WHERE _x IS NOT NULL""",
+                        src=df)
 
 
 def exact_quantiles(df: DataFrame, fields, probs, group_cols=(),
@@ -69,75 +69,77 @@ def exact_quantiles(df: DataFrame, fields, probs, group_cols=(),
     keys = groups + ["_field"]
     k = len(probs)
     delta = 4.0 / accuracy
-    long = _long_values(df, fields, groups)
+    key_list = ", ".join(ident(c) for c in keys)
+    long = long_values(df, fields, groups)
 
-    # Pass 1: value counts per (group, field); one small action reads their size and maximum.
-    counts = long.groupBy(*keys).agg(F.count("_x").alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
-    summary = counts.agg(F.max("_n").alias("m"), F.count(F.lit(1)).alias("g")).first()
+    counts = materialize(sqlframe.run(
+        f"SELECT {key_list}, count(_x) AS _n FROM {{long}} GROUP BY {key_list}", long=long),
+        "quantile-counts")
+    summary = counts.selectExpr("max(_n) AS m", "count(1) AS g").first()
     largest, n_keys = (summary["m"] or 0), summary["g"]
     if largest > whole:
-        # Sketch only the large groups; the checkpoint keeps their brackets stable if
+        # Sketch only the large groups; writing the sketches keeps their brackets stable if
         # executors are lost and work is recomputed.
-        checkpoint_root(df.sparkSession)
         fracs = ([max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs])
-        big = counts.where(F.col("_n") > whole).select(*keys)
-        big = F.broadcast(big) if n_keys <= MAX_BROADCAST_GROUPS else big
-        sketches = (join_on_keys(long, big, keys).groupBy(*keys)
-                    .agg(F.percentile_approx("_x", fracs, accuracy).alias("_b")))
-        stats = join_on_keys(counts, sketches, keys, "left").checkpoint()
+        frac_list = double_list(fracs)
+        hint = "/*+ BROADCAST(b) */" if n_keys <= MAX_BROADCAST_GROUPS else ""
+        sketches = sqlframe.run(f"""
+            SELECT {hint} {', '.join('l.' + ident(c) for c in keys)},
+                   percentile_approx(l._x, array({frac_list}), {accuracy}) AS _b
+            FROM {{long}} l LEFT SEMI JOIN (SELECT * FROM {{counts}} WHERE _n > {whole}) b
+              ON {null_safe_on(keys, 'l', 'b')}
+            GROUP BY {', '.join('l.' + ident(c) for c in keys)}""", long=long, counts=counts)
+        stats = sqlframe.run(f"""
+            SELECT c.*, s._b FROM {{counts}} c LEFT JOIN {{sketches}} s
+              ON {null_safe_on(keys, 'c', 's')}""", counts=counts, sketches=sketches)
+        stats = materialize(stats, "quantile-sketches")
     else:
-        stats = counts.withColumn("_b", F.lit(None).cast("array<double>"))
-    small_tables = n_keys * k <= MAX_BROADCAST_GROUPS
-
-    n = F.col("_n")
-    small = n <= F.lit(whole)
-    t = F.col("_t")
-    pos = (n - 1).cast("double") * F.col("_p")
-    targets = (stats.select(*keys, "_n", "_b",
-                            F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("_t", "_p"))
-               .select(*keys, "_n", "_t", "_p", pos.alias("_pos"),
-                       F.floor(pos).cast("bigint").alias("_rlo"),
-                       F.ceil(pos).cast("bigint").alias("_rhi"),
-                       F.when(small, F.lit(-1)).otherwise(t).cast("int").alias("_iv"),
-                       F.when(small, F.lit(float("-inf")))
-                       .otherwise(F.element_at("_b", t + 1)).alias("_lo"),
-                       F.when(small, F.lit(float("inf")))
-                       .otherwise(F.element_at("_b", t + 1 + k)).alias("_hi")))
-    intervals = targets.select(*keys, "_iv", "_lo", "_hi").distinct()
-    intervals = F.broadcast(intervals) if small_tables else intervals
-
-    # Pass 2: per bracket, one pre-aggregated row for the values below it and one row per
-    # distinct value inside it; a running count gives each value its rank range.
-    marked = join_on_keys(long, intervals, keys).where(F.col("_x") <= F.col("_hi"))
-    below_or_value = F.when(F.col("_x") < F.col("_lo"), F.lit(None)).otherwise(F.col("_x"))
-    counted = (marked.select(*keys, "_iv", below_or_value.alias("_v"))
-               .groupBy(*keys, "_iv", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    w = (Window.partitionBy(*keys, "_iv").orderBy(F.col("_v").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (counted.withColumn("_end", F.sum("_c").over(w))
-              .withColumn("_start", F.col("_end") - F.col("_c"))
-              .where(F.col("_v").isNotNull()))
-
-    pick = targets.select(*keys, F.col("_iv").alias("_piv"), "_t", "_p", "_n", "_pos", "_rlo",
-                          "_rhi")
-    pick = F.broadcast(pick) if small_tables else pick
-    same_bracket = F.col("_r._piv") == F.col("_l._iv")
-    covers = ((F.col("_r._rlo") < F.col("_l._end")) & (F.col("_r._rhi") >= F.col("_l._start")))
-    matched = join_on_keys(ranked, pick, keys, extra=same_bracket & covers)
-
-    def at(rank: str) -> Column:
-        inside = (F.col(rank) >= F.col("_start")) & (F.col(rank) < F.col("_end"))
-        return F.max(F.when(inside, F.col("_v")))
-
-    picked = matched.groupBy(*keys, "_t", "_p", "_n", "_pos", "_rlo").agg(
-        at("_rlo").alias("_vlo"), at("_rhi").alias("_vhi"))
-    frac = F.col("_pos") - F.col("_rlo")
-    vlo, vhi = F.col("_vlo"), F.col("_vhi")
-    value = (F.when(frac == 0, vlo)
-             .when(frac == 0.5, (vlo + vhi) / 2)
-             .otherwise(vlo + (vhi - vlo) * frac))
-    return picked.select(*[F.col(g) for g in groups], F.col("_field").alias("field"),
-                         F.col("_p").alias("p"), F.col("_n").alias("n"), value.alias("value"))
+        stats = counts.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS _b")
+
+    prob_list = double_list(probs)
+    targets = sqlframe.run(f"""
+        SELECT {key_list}, _n, _t, _p, _pos,
+               CAST(floor(_pos) AS BIGINT) AS _rlo, CAST(ceil(_pos) AS BIGINT) AS _rhi,
+               CAST(CASE WHEN _n <= {whole} THEN -1 ELSE _t END AS INT) AS _iv,
+               CASE WHEN _n <= {whole} THEN CAST('-Infinity' AS DOUBLE)
+                    ELSE element_at(_b, _t + 1) END AS _lo,
+               CASE WHEN _n <= {whole} THEN CAST('Infinity' AS DOUBLE)
+                    ELSE element_at(_b, _t + 1 + {k}) END AS _hi
+        FROM (SELECT s.*, t._t, t._p, CAST(s._n - 1 AS DOUBLE) * t._p AS _pos
+              FROM {{stats}} s LATERAL VIEW posexplode(array({prob_list})) t AS _t, _p)""",
+                           stats=stats)
+    hint_i = "/*+ BROADCAST(i) */" if n_keys * k <= MAX_BROADCAST_GROUPS else ""
+    hint_p = "/*+ BROADCAST(p) */" if n_keys * k <= MAX_BROADCAST_GROUPS else ""
+    out_groups = "".join(f"{ident(g)}, " for g in groups)
+    return sqlframe.run(f"""
+        WITH i AS (SELECT DISTINCT {key_list}, _iv, _lo, _hi FROM {{targets}}),
+        marked AS (
+          SELECT {hint_i} {', '.join('l.' + ident(c) for c in keys)}, i._iv,
+                 CASE WHEN l._x < i._lo THEN NULL ELSE l._x END AS _v
+          FROM {{long}} l JOIN i ON {null_safe_on(keys, 'l', 'i')}
+          WHERE l._x <= i._hi),
+        counted AS (
+          SELECT {key_list}, _iv, _v, count(1) AS _c FROM marked GROUP BY {key_list}, _iv, _v),
+        ranked AS (
+          SELECT *, sum(_c) OVER (PARTITION BY {key_list}, _iv ORDER BY _v ASC NULLS FIRST
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _end
+          FROM counted),
+        candidates AS (SELECT *, _end - _c AS _start FROM ranked WHERE _v IS NOT NULL),
+        p AS (SELECT * FROM {{targets}}),
+        picked AS (
+          SELECT {hint_p} {', '.join('p.' + ident(c) for c in keys)}, p._t, p._p, p._n, p._pos,
+                 p._rlo,
+                 max(CASE WHEN p._rlo >= c._start AND p._rlo < c._end THEN c._v END) AS _vlo,
+                 max(CASE WHEN p._rhi >= c._start AND p._rhi < c._end THEN c._v END) AS _vhi
+          FROM candidates c JOIN p
+            ON {null_safe_on(keys, 'c', 'p')} AND p._iv = c._iv
+           AND p._rlo < c._end AND p._rhi >= c._start
+          GROUP BY {', '.join('p.' + ident(c) for c in keys)}, p._t, p._p, p._n, p._pos, p._rlo)
+        SELECT {out_groups}_field AS field, _p AS p, _n AS n,
+               CASE WHEN _pos - _rlo = 0 THEN _vlo
+                    WHEN _pos - _rlo = 0.5 THEN (_vlo + _vhi) / 2
+                    ELSE _vlo + (_vhi - _vlo) * (_pos - _rlo) END AS value
+        FROM picked""", long=long, targets=targets)
 
 
 def approx_quantiles(df: DataFrame, fields, probs, group_cols=(), accuracy: int = 10_000
@@ -146,24 +148,27 @@ def approx_quantiles(df: DataFrame, fields, probs, group_cols=(), accuracy: int
 
     Each value's rank is within ``n / accuracy`` of the exact rank.
     """
-    fields, probs, groups = list(fields), [float(p) for p in probs], list(group_cols)
-    long = _long_values(df, fields, groups)
-    agg = long.groupBy(*groups, "_field").agg(
-        F.count("_x").alias("n"), F.percentile_approx("_x", probs, accuracy).alias("_q"))
-    return agg.select(*[F.col(g) for g in groups], F.col("_field").alias("field"),
-                      F.posexplode("_q").alias("_i", "value"), "n").select(
-        *groups, "field", F.element_at(F.array(*[F.lit(p) for p in probs]),
-                                       F.col("_i") + 1).alias("p"), "n", "value")
+    probs = [float(p) for p in probs]
+    groups = list(group_cols)
+    keys = ", ".join(ident(c) for c in groups + ["_field"])
+    out_groups = "".join(f"{ident(g)}, " for g in groups)
+    long = long_values(df, fields, groups)
+    prob_list = double_list(probs)
+    return sqlframe.run(f"""
+        SELECT {out_groups}_field AS field, element_at(array({prob_list}), q._i + 1) AS p, n,
+               q.value
+        FROM (SELECT {keys}, count(_x) AS n,
+                     percentile_approx(_x, array({prob_list}), {accuracy}) AS _q
+              FROM {{long}} GROUP BY {keys})
+        LATERAL VIEW posexplode(_q) q AS _i, value""", long=long)
 
 
 def widen(long: DataFrame, group_cols, columns: dict[str, tuple[str, float]]) -> DataFrame:
     """One row per group with one column per (field, fraction) of a long quantile table."""
-    groups = list(group_cols)
-    aggs = [F.max(F.when((F.col("field") == f) & (F.col("p") == F.lit(float(p))), F.col("value")))
-            .alias(name) for name, (f, p) in columns.items()]
-    if not groups:
-        return long.agg(*aggs)
-    return long.groupBy(*groups).agg(*aggs)
+    aggs = [f"max(CASE WHEN field = {sql_literal(f)} AND p = CAST({float(p)!r} AS DOUBLE) "
+            f"THEN value END) "
+            f"AS {ident(name)}" for name, (f, p) in columns.items()]
+    return sqlframe.aggregate(long, aggs, list(group_cols))
 
 
 def with_quantiles(base: DataFrame, source: DataFrame, group_cols,
@@ -176,13 +181,24 @@ def with_quantiles(base: DataFrame, source: DataFrame, group_cols,
     groups = list(group_cols)
     fields = sorted({f for f, _ in columns.values()})
     probs = sorted({float(p) for _, p in columns.values()})
-    if exact:
-        long = exact_quantiles(source, fields, probs, groups,
-                               **({"accuracy": accuracy} if accuracy else {}))
-    else:
-        long = approx_quantiles(source, fields, probs, groups,
-                                **({"accuracy": accuracy} if accuracy else {}))
+    quant = exact_quantiles if exact else approx_quantiles
+    long = quant(source, fields, probs, groups, **({"accuracy": accuracy} if accuracy else {}))
     wide = widen(long, groups, columns)
+    names = ", ".join(f"w.{ident(n)}" for n in columns)
     if not groups:
-        return base.crossJoin(F.broadcast(wide))
-    return join_on_keys(base, wide, groups, "left")
+        return sqlframe.run(f"SELECT b.*, {names} FROM {{base}} b CROSS JOIN {{wide}} w",
+                            base=base, wide=wide)
+    return sqlframe.run(f"""
+        SELECT b.*, {names} FROM {{base}} b LEFT JOIN {{wide}} w
+          ON {null_safe_on(groups, 'b', 'w')}""", base=base, wide=wide)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
+                 ) -> DataFrame:
+    """Join on ``keys`` treating null keys as equal; key columns come from ``left``."""
+    extra = ", ".join(f"r.{ident(c)}" for c in right.columns if c not in keys)
+    extra = ", " + extra if extra else ""
+    join = {"inner": "JOIN", "left": "LEFT JOIN"}[how]
+    return sqlframe.run(f"""
+        SELECT l.*{extra} FROM {{left}} l {join} {{right}} r ON {null_safe_on(keys, 'l', 'r')}""",
+                        left=left, right=right)

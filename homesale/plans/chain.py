@@ -1,7 +1,7 @@
 """The whole chain: extracts to the outlier-filtered analysis table, every stage written.
 
-Stages run in order over one :class:`MarketData`, which persists the stage tables that several
-reports read. The rate gate is per dataset: a listing table without full rate coverage is
+Stages run in order over one :class:`MarketData`, which checkpoints the stage tables that
+several reports read. The rate gate is per dataset: a listing table without full rate coverage is
 reported and not published, and the sold chain goes on, since no later stage reads listings.
 """
 

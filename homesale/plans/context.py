@@ -2,16 +2,16 @@
 
 ``MarketData`` holds the input tables of one extract folder and derives each stage's table on
 first use: combined extracts, monthly rates, rate-enriched rows, cleaned sales, enriched
-sales and outlier-flagged sales. Stage tables that several reports read are persisted (memory,
-spilling to disk); if an executor is lost, Spark recomputes the lost blocks from their
-deterministic lineage.
+sales and outlier-flagged sales. Stage tables that several reports read are written as Parquet
+into the shared checkpoint folder and read back: later jobs scan them instead of recomputing
+the stage, lost executors cost no recomputation, and every later plan starts from a short
+lineage.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from homesale.operators import features, filters, outliers, quality, rates, spat
 from homesale.sources import districts as district_source
 from homesale.sources import extracts
 from homesale.sources.rates import parse_weekly_rates
+from homesale.sources.sinks import materialize
 
 CLEANING_REQUIRED = quality.DATE_COLUMNS + quality.NUMERIC_COLUMNS + ("rate_30yr_fixed",)
 CLEANED_TYPE_COLUMNS = quality.DATE_COLUMNS + quality.NUMERIC_COLUMNS + ("rate_30yr_fixed",)
@@ -36,7 +37,6 @@ class MarketData:
         self.district_areas_raw = district_areas
         self.months = months or extracts.month_range()
         self.persist = persist
-        self._persisted: list[DataFrame] = []
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, **kwargs) -> "MarketData":
@@ -47,18 +47,14 @@ class MarketData:
         return cls(spark, extract, spark.read.parquet(f"{folder}/weekly_rates.parquet"),
                    spark.read.parquet(f"{folder}/district_areas.parquet"), **kwargs)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, purpose: str = "stage") -> DataFrame:
+        """Materialise a stage table that several jobs read (see the module docstring)."""
         if not self.persist:
             return df
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
+        return materialize(df, purpose)
 
     def release(self) -> None:
-        """Drop the persisted stage tables."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        """Nothing is held in memory; checkpoint files belong to the checkpoint folder."""
 
     # Ingest -------------------------------------------------------------------------------
 
@@ -111,7 +107,7 @@ class MarketData:
         df = filters.require_columns(self.sold_with_rates, CLEANING_REQUIRED)
         df = quality.coerce_numerics(quality.coerce_dates(df),
                                      quality.NUMERIC_COLUMNS + ("rate_30yr_fixed",))
-        return self._keep(quality.add_flags(df))
+        return self._keep(quality.add_flags(df), "cleaning-input")
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -130,14 +126,14 @@ class MarketData:
 
     @cached_property
     def district_pairs(self) -> DataFrame:
-        return self._keep(spatial.district_pairs(self.cleaned, self.districts))
+        return self._keep(spatial.district_pairs(self.cleaned, self.districts), "district-pairs")
 
     @cached_property
     def enriched(self) -> DataFrame:
         """Cleaned sales with market metrics and the containing Unified district's name."""
         base = filters.require_columns(self.cleaned, features.FEATURE_REQUIRED)
         with_metrics = features.add_market_metrics(base)
-        return self._keep(spatial.assign_district(with_metrics, self.district_pairs))
+        return self._keep(spatial.assign_district(with_metrics, self.district_pairs), "enriched")
 
     # Outliers -----------------------------------------------------------------------------
 
@@ -146,11 +142,11 @@ class MarketData:
 
     @cached_property
     def exact_fences(self) -> DataFrame:
-        return self._keep(self.fences(exact=True))
+        return self._keep(self.fences(exact=True), "fences")
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return self._keep(outliers.flag_outliers(self.enriched, self.exact_fences))
+        return self._keep(outliers.flag_outliers(self.enriched, self.exact_fences), "flagged")
 
     @cached_property
     def filtered(self) -> DataFrame:

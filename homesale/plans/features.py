@@ -12,8 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesale.functions.text import to_double, to_timestamp_iso
-from homesale.operators import features, quality, spatial
+from homesale.operators import features, quality, spatial, sqlframe
 from homesale.plans import sqltext as q
 from homesale.plans.context import MarketData
 from homesale.session import fresh_work_dir
@@ -139,26 +138,27 @@ def complete_feature_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def _coerced_sold_lines(spark, folder, numbers=(), dates=()) -> DataFrame:
     lines = extracts.ExtractTables.from_parquet(spark, folder).sold_lines
-    return lines.select("line_id", *[to_double(c).alias(c) for c in numbers],
-                        *[to_timestamp_iso(c).alias(c) for c in dates])
+    lines = lines.select("line_id", *numbers, *dates)
+    return quality.coerce_dates(quality.coerce_numerics(lines, numbers), dates)
+
+
+def _metrics_of_lines(spark, folder, metrics: dict[str, str], numbers=(), dates=()) -> DataFrame:
+    lines = _coerced_sold_lines(spark, folder, numbers, dates)
+    return sqlframe.select(lines, ["line_id"] + [f"{e} AS {n}" for n, e in metrics.items()])
 
 
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _coerced_sold_lines(spark, folder, dates=("CloseDate",))
-    return lines.select("line_id", *[e.alias(n) for n, e in features.calendar_columns().items()])
+    return _metrics_of_lines(spark, folder, features.calendar_sql(), dates=("CloseDate",))
 
 
 def price_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _coerced_sold_lines(spark, folder,
-                                numbers=("ClosePrice", "OriginalListPrice", "LivingArea"))
-    return lines.select("line_id",
-                        *[e.alias(n) for n, e in features.price_metric_columns().items()])
+    return _metrics_of_lines(spark, folder, features.price_metric_sql(),
+                             numbers=("ClosePrice", "OriginalListPrice", "LivingArea"))
 
 
 def timeline_durations(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _coerced_sold_lines(spark, folder, dates=("CloseDate", "PurchaseContractDate",
-                                                      "ListingContractDate"))
-    return lines.select("line_id", *[e.alias(n) for n, e in features.duration_columns().items()])
+    return _metrics_of_lines(spark, folder, features.duration_sql(),
+                             dates=("CloseDate", "PurchaseContractDate", "ListingContractDate"))
 
 
 def county_monthly_market_trend(spark: SparkSession, folder: str) -> DataFrame:

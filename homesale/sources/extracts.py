@@ -73,12 +73,25 @@ class ExtractTables:
         """Read the file list and line tables stored as ``<folder>/<name>.parquet``."""
         def read(name):
             return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-        return cls(read(files), read(sold), read(listing))
+        return cls(read(files), spread_thin_scan(read(sold)), spread_thin_scan(read(listing)))
 
     def lines(self, dataset: str) -> DataFrame:
         return self.sold_lines if dataset == "sold" else self.listing_lines
 
 
+def spread_thin_scan(lines: DataFrame, key: str = "line_id") -> DataFrame:
+    """Spread a line table whose scan yields fewer partitions than the session has cores.
+
+    Text parsing of every line is the heaviest narrow work of the jobs; a table stored as one
+    Parquet row group would otherwise be parsed by a single task. Large inputs already scan
+    into many partitions and are returned unchanged, with no shuffle added.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, key)
+
+
 def chosen_files(files: DataFrame, dataset: str, months: list[str] | None = None,
                  fallback: bool = True) -> DataFrame:
     """The file to read for each month of one dataset.

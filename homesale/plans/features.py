@@ -168,6 +168,15 @@ def county_monthly_market_trend(spark: SparkSession, folder: str) -> DataFrame:
         extra_aggs={"mean_rate": exact_mean("rate_30yr_fixed")})
 
 
+def district_monthly_market_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per Unified district (null for sales outside every district) and close month: sales,
+    unrounded exact medians of price, price per square foot and days on market, and the mean
+    rate, to follow each district's market month by month."""
+    return features.grouped_medians(
+        _data(spark, folder).enriched, ["DistrictName", "YrMo"], DISTRICT_MEDIANS, "sales",
+        extra_aggs={"mean_rate": exact_mean("rate_30yr_fixed")})
+
+
 def engineered_metric_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return features.metric_distribution(_data(spark, folder).enriched)
 
@@ -240,6 +249,10 @@ COUNTY_MONTHLY_MARKET_TREND_SQL = _median_sql(
     ["CountyOrParish", "YrMo"], DISTRICT_MEDIANS, "sales", None,
     extra="CAST(avg(CAST(rate_30yr_fixed AS DECIMAL(20,8))) AS DOUBLE) AS mean_rate")
 
+DISTRICT_MONTHLY_MARKET_TREND_SQL = _median_sql(
+    ["DistrictName", "YrMo"], DISTRICT_MEDIANS, "sales", None,
+    extra="CAST(avg(CAST(rate_30yr_fixed AS DECIMAL(20,8))) AS DOUBLE) AS mean_rate")
+
 _SEGMENT_LISTS = ", ".join(f"{q.sorted_values(f)} AS l_{name}"
                            for name, (f, _) in features.SEGMENT_MEDIANS.items())
 _SEGMENT_PICKS = ", ".join(f"{q.rnd(q.qlin(f'l_{name}', p), 3)} AS {name}"

@@ -64,6 +64,7 @@ CASES = [
     (features.price_metrics, features.PRICE_METRICS_SQL),
     (features.timeline_durations, features.TIMELINE_DURATIONS_SQL),
     (features.county_monthly_market_trend, features.COUNTY_MONTHLY_MARKET_TREND_SQL),
+    (features.district_monthly_market_trend, features.DISTRICT_MONTHLY_MARKET_TREND_SQL),
     (outliers.outlier_flagged_sales, outliers.OUTLIER_FLAGGED_SALES_SQL),
     (outliers.outlier_filtered_sales, outliers.OUTLIER_FILTERED_SALES_SQL),
     (outliers.iqr_thresholds, outliers.IQR_THRESHOLDS_SQL),

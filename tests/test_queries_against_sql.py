@@ -23,6 +23,7 @@ CASES = [
     (ingest.sold_month_file_choice, ingest.SOLD_MONTH_FILE_CHOICE_SQL),
     (ingest.late_arrival_summary, ingest.LATE_ARRIVAL_SUMMARY_SQL),
     (ingest.duplicate_line_summary, ingest.DUPLICATE_LINE_SUMMARY_SQL),
+    (ingest.resold_listings, ingest.RESOLD_LISTINGS_SQL),
     (ingest.union_monthly_by_name, ingest.UNION_MONTHLY_BY_NAME_SQL),
     (ingest.missing_token_nulls, ingest.MISSING_TOKEN_NULLS_SQL),
     (ingest.residential_exact_filter, ingest.RESIDENTIAL_EXACT_FILTER_SQL),

@@ -35,7 +35,12 @@ def is_residential_normalized(column: str = "PropertyType") -> Column:
 
 
 def residential_exact(df: DataFrame, column: str = "PropertyType") -> DataFrame:
-    return df.where(residential_exact_sql(column))
+    """Rows whose text is exactly 'Residential'.
+
+    A plain comparison (a null fails it in a filter) reaches a Parquet scan as a pushed
+    filter, so row groups without the value are skipped.
+    """
+    return df.where(f"{ident(column)} = {sql_literal(RESIDENTIAL)}")
 
 
 def residential_normalized(df: DataFrame, column: str = "PropertyType") -> DataFrame:

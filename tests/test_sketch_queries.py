@@ -60,3 +60,21 @@ def test_engineered_metric_distribution_matches_brute_force(spark, small):
         assert r["mean"] == pytest.approx(sum(values) / len(values), rel=1e-12)
         for name, p in (("p25", 0.25), ("median", 0.5), ("p75", 0.75)):
             assert r[name] == pytest.approx(_exact(values, p), rel=1e-12, abs=1e-12), (metric, name)
+
+
+def test_approx_county_medians_within_rank_error(spark, small):
+    folder, rows = small
+    got = outliers.approx_county_segment_medians(spark, folder).collect()
+    counties = {row["CountyOrParish"] for row in rows}
+    assert {r["CountyOrParish"] for r in got} == counties
+    fields = {"median_close_price": "ClosePrice", "median_price_per_sq_ft": "PricePerSqFt",
+              "median_days_on_market": "DaysOnMarket"}
+    for r in got:
+        group = [row for row in rows if row["CountyOrParish"] == r["CountyOrParish"]]
+        assert r["sold_records"] == len(group)
+        for name, field in fields.items():
+            values = [row[field] for row in group if row[field] is not None]
+            if not values:
+                assert r[name] is None
+            else:
+                assert _rank_ok(values, r[name], 0.5, outliers.APPROX_ACCURACY), (r[0], name)

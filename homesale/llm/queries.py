@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homesale.llm import decontamination, license_scan, personal_data, quality_rules
+from homesale.llm import decontamination, license_scan, personal_data, quality_rules, simhash
 from homesale.operators import sqlframe
 
 
@@ -60,3 +60,10 @@ def document_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return sqlframe.select(found, [
         "doc_id", "n_words", "n_hit", "CAST(size(items) AS BIGINT) AS n_items",
         "sha2(array_join(items, ','), 256) AS items_sha256", "n_hit > 0 AS contaminated"])
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+    return sqlframe.select(found, ["doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
+                                   "component_id"])

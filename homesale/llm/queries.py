@@ -7,8 +7,10 @@ parameters and returns one row per document or page.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from homesale.llm import decontamination, license_scan, personal_data, quality_rules, simhash
+from homesale.llm import (decontamination, license_scan, mixing, ngram_model,
+                          personal_data, quality_ranking, quality_rules, secret_scan, simhash)
 from homesale.operators import sqlframe
 
 
@@ -67,3 +69,37 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
     return sqlframe.select(found, ["doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
                                    "component_id"])
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    held_out = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 5 = 0"
+    ranking = quality_ranking.learn(docs, _table(spark, folder, "labels").filter(f"NOT {held_out}"))
+    scored = docs.select("doc_id", F.expr(held_out).alias("held_out"), ranking.score("text").alias("score"))
+    return scored.withColumn("predicted", F.expr(f"IF(score >= {quality_ranking.CUT_SCORE}, 1, 0)"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of credentials in each document."""
+    found = secret_scan.scan(_table(spark, folder, "documents"))
+    counts = [f"CAST(size(filter(spans, s -> s.kind = '{k}')) AS BIGINT) AS n_{k}"
+              for k in ("assign", "access", "hex")]
+    base = _span_text("filter(spans, s -> s.kind <> 'entropy')")
+    return sqlframe.select(found, ["doc_id", *counts, f"sha2({base}, 256) AS base_sha256",
+                                   f"{_span_text('spans')} AS spans"])
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents repeated or left out so that large sources weigh less, in random order."""
+    return mixing.mix(_table(spark, folder, "documents"))
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a language model trained on four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 5 = 1"
+    model = ngram_model.train(docs.filter(f"NOT coalesce({held_out}, false)"))
+    return sqlframe.select(ngram_model.score(docs, model), [
+        "doc_id", f"coalesce({held_out}, false) AS held_out", "n_tokens", "n_known",
+        f"{model.tokens}L AS train_tokens", "base_score", "score"])

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesale.llm import (decontamination, license_scan, mixing, ngram_model,
-                          personal_data, quality_ranking, quality_rules, secret_scan, simhash)
+from homesale.llm import (decontamination, license_scan, main_text, mixing,
+                          ngram_model, personal_data, quality_ranking, quality_rules, secret_scan, simhash)
 from homesale.operators import sqlframe
 
 
@@ -103,3 +103,9 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return sqlframe.select(ngram_model.score(docs, model), [
         "doc_id", f"coalesce({held_out}, false) AS held_out", "n_tokens", "n_known",
         f"{model.tokens}L AS train_tokens", "base_score", "score"])
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return sqlframe.select(main_text.extract(_table(spark, folder, "pages")), [
+        "page_id", "url", "text", "CAST(length(text) AS BIGINT) AS n_chars"])

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from homesale.operators import sqlframe
 from homesale.sources.sinks import materialize
@@ -23,7 +24,7 @@ from homesale.sources.sinks import materialize
 EVENNESS = 0.5  # without given weights: 1 keeps the input's shares, 0 makes all sources equal
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def poisson_steps(rates: pa.Array) -> pa.Array:
     """Cumulative chances of 0, 1, 2... copies, up to where no double is left above them."""
     def steps(rate: float) -> list[float]:

@@ -14,6 +14,7 @@ from math import log2
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MIN_VALUE = 12
 ASSIGNED = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -32,7 +33,8 @@ MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
 ALLOWED = re.compile(r"(?i)abcdefgh|01234567|example|placeholder|xxxx|"
                      r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$")
 
-SPANS = "array<struct<start: int, end: int, kind: string>>"
+SPANS = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType())
+                    .add("kind", T.StringType()))
 KINDS = ("assign", "access", "hex", "entropy")
 
 
@@ -41,12 +43,12 @@ def random_stretches(string: str, least_bits: float) -> list[tuple[int, int]]:
     term = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
     counts, total, found = Counter(), 0.0, []
     for end, char in enumerate(string, 1):
-        total += term[counts[char] + 1] - term[counts[char]]
-        counts[char] += 1
         if end > WINDOW:
             gone = string[end - WINDOW - 1]
             total += term[counts[gone] - 1] - term[counts[gone]]
             counts[gone] -= 1
+        total += term[counts[char] + 1] - term[counts[char]]
+        counts[char] += 1
         if end >= WINDOW and log2(WINDOW) - total / WINDOW >= least_bits:
             start = end - WINDOW
             if found and start <= found[-1][1]:
@@ -97,7 +99,7 @@ def redact(text: str | None, mark: str = "[secret]") -> str | None:
     return "".join(out) + text[done:] if out else text
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def redacted(texts: pa.Array) -> pa.Array:
     return pa.array(map(redact, texts.to_pylist()), pa.string())
 

@@ -20,13 +20,14 @@ MISSING_TOKENS = (
 # White space removed around labels: every character Python's str.strip() removes.
 WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
+# Patterns end in \z, since $ would also match before a final line break.
 # A plain decimal literal: optional sign, digits with optional point and fraction (or a
 # fraction alone), optional exponent. Currency marks, separators, 'inf' and 'NaN' do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # An ISO calendar date, optionally followed by a time of day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # The largest finite double: a value outside +-MAX (an infinity) or NaN is not a number here.
 _MAX_DOUBLE = "1.7976931348623157E308"

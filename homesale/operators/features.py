@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homesale.functions.dates import floor_days_sql, month_key_sql
 from homesale.functions.text import ident, percent, round_half_even, sql_literal
 from homesale.operators import sqlframe
 from homesale.operators.quality import pct_sql, usable_point_sql
@@ -23,18 +24,10 @@ SAMPLE_COLUMNS = ("line_id", "ListingKey", "CountyOrParish", "CloseDate", "Purch
                   "DaysOnMarket", "Latitude", "Longitude") + ENGINEERED_COLUMNS
 
 
-MICROS_PER_DAY = 86_400_000_000
-
-
 def _ratio_sql(num: str, den: str) -> str:
     return f"CASE WHEN {ident(den)} > 0 THEN {ident(num)} / {ident(den)} END"
 
 
-def _floor_days_sql(start: str, end: str) -> str:
-    d = f"timestampdiff(MICROSECOND, {ident(start)}, {ident(end)})"
-    return (f"CAST(({d} - pmod({d}, {MICROS_PER_DAY}L)) DIV {MICROS_PER_DAY}L AS BIGINT)")
-
-
 def price_metric_sql() -> dict[str, str]:
     ratio = _ratio_sql("ClosePrice", "OriginalListPrice")
     return {"PriceRatio": ratio, "CloseToOriginalListRatio": ratio,
@@ -44,14 +37,12 @@ def price_metric_sql() -> dict[str, str]:
 def calendar_sql(date: str = "CloseDate") -> dict[str, str]:
     d = ident(date)
     return {"Year": f"CAST(year({d}) AS BIGINT)", "Month": f"CAST(month({d}) AS BIGINT)",
-            "YrMo": f"date_format({d}, 'yyyy-MM')"}
+            "YrMo": month_key_sql(d)}
 
 
 def duration_sql() -> dict[str, str]:
-    """Elapsed time floored to whole days: -6 hours is -1, 23:00 to 01:00 next day is 0."""
-    return {"ListingToContractDays": _floor_days_sql("ListingContractDate",
-                                                     "PurchaseContractDate"),
-            "ContractToCloseDays": _floor_days_sql("PurchaseContractDate", "CloseDate")}
+    return {"ListingToContractDays": floor_days_sql("ListingContractDate", "PurchaseContractDate"),
+            "ContractToCloseDays": floor_days_sql("PurchaseContractDate", "CloseDate")}
 
 
 def add_market_metrics(df: DataFrame) -> DataFrame:

@@ -81,24 +81,27 @@ def filter_summary(lines: DataFrame, keep_sql: str, columns_before: int, columns
         FROM {{src}}""", src=lines)
 
 
-def null_profile(lines: DataFrame, columns, with_dtype: bool = True, digits: int = 2
-                 ) -> DataFrame:
+def null_profile(lines: DataFrame, columns, with_dtype: bool = True, digits: int = 2,
+                 counted: str = "true") -> DataFrame:
     """Per column: the inferred type, missing count, its percent of rows and the present count.
 
-    Missing means null or a missing-value marker; any other text counts as present.
+    Missing means null or a missing-value marker; any other text counts as present. Only rows that
+    meet the SQL condition ``counted`` are counted, but types come from all lines, as a reader
+    infers them before any filter.
     """
     columns = list(columns)
-    aggs = ["count(1) AS _rows"]
+    aggs = [f"count_if({counted}) AS _rows"]
     for i, c in enumerate(columns):
-        aggs.append(f"count_if({is_missing_sql(ident(c))}) AS _m{i}")
+        missing = is_missing_sql(ident(c))
+        aggs.append(f"count_if({counted} AND {missing}) AS _m{i}")
         if with_dtype:
-            aggs += _type_aggs(c, i)
+            aggs += _type_aggs(c, i) + [f"count_if(NOT {missing}) AS _p{i}"]
     agg = sqlframe.aggregate(lines, aggs)
     rows = []
     for i, c in enumerate(columns):
         row = {"column": sql_literal(c)}
         if with_dtype:
-            row["dtype"] = _type_name_sql(f"_i{i}", f"_d{i}", f"(_rows - _m{i})")
+            row["dtype"] = _type_name_sql(f"_i{i}", f"_d{i}", f"_p{i}")
         row["null_count"] = f"CAST(_m{i} AS BIGINT)"
         row["null_percent"] = pct_sql(f"_m{i}", "_rows", digits)
         row["non_null_count"] = f"CAST(_rows - _m{i} AS BIGINT)"

@@ -1,24 +1,13 @@
 """Exact and approximate quantiles that stay distributed, even for one huge group.
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation buffer, so a
-global quantile, or a county holding a third of all sales, would be computed by one task. The
-exact operator here never does that:
-
-1. One aggregate per (group, field) gives the value count ``n``; it is written to the shared
-   checkpoint folder (small: one row per group and field) and a small action reads the
-   number of groups and the largest count.
-2. For each wanted fraction ``p`` the target ranks are ``floor((n-1)p)`` and ``ceil((n-1)p)``.
-   A group with more than ``whole_group_rows`` values gets a mergeable quantile sketch
-   (``percentile_approx``, built with partial aggregation on every partition); the values at
-   fractions ``p - d`` and ``p + d`` (``d`` a few times the sketch's rank error) bracket both
-   ranks. A smaller group's bracket is the whole group.
-3. A second pass counts, per bracket, the values below it (pre-aggregated to one row per map
-   partition) and keeps the distinct values inside it with their counts. A running sum over
-   each bracket, which holds at most ``whole_group_rows`` or about ``2 d n`` values, gives
-   every candidate its rank range, and the two target ranks pick their values.
-
-The result is exact and interpolates linearly at position ``(n-1)p``: ``lo + (hi - lo) * f``,
-with the mean of the two values when ``f`` is one half (the usual median of an even count).
+global quantile, or a county holding a third of all sales, would be computed by one task. Here
+equal values are counted first, and values are cut into fixed narrow ranges (``RANGES`` for each
+factor e). The counts of the ranges show which range holds a wanted rank, and only that range's
+values are put in order. Ranges only divide the work: the result is exact whatever their width.
+
+It interpolates linearly at position ``(n-1)p``: ``lo + (hi - lo) * f``, with the mean of the two
+values when ``f`` is one half (the usual median of an even count).
 """
 
 from __future__ import annotations
@@ -29,10 +18,9 @@ from homesale.functions.text import ident, sql_literal
 from homesale.operators import sqlframe
 from homesale.sources.sinks import materialize
 
-# Rank accuracy of the bracketing sketch: its rank error is at most n / SKETCH_ACCURACY.
-SKETCH_ACCURACY = 100_000
-# Row bound on per-group helper tables before they are broadcast.
-MAX_BROADCAST_GROUPS = 200_000
+RANGES = 8192
+# Partial sketches of one group are merged in this many parts before they meet.
+SKETCH_PARTS = 256
 
 
 def double_list(values) -> str:
@@ -56,111 +44,78 @@ def long_values(df: DataFrame, fields, group_cols=()) -> DataFrame:
                         src=df)
 
 
-def exact_quantiles(df: DataFrame, fields, probs, group_cols=(),
-                    accuracy: int = SKETCH_ACCURACY,
-                    whole_group_rows: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, fields, probs, group_cols=()) -> DataFrame:
     """Exact linearly interpolated quantiles of each field, per group.
 
     Returns the long table ``*group_cols, field, p, n, value``: one row per group, field with
     at least one non-null value, and fraction. Null group keys form their own group.
     """
-    fields, probs, groups = list(fields), [float(p) for p in probs], list(group_cols)
-    whole = whole_group_rows if whole_group_rows is not None else 4 * accuracy
+    groups = list(group_cols)
     keys = groups + ["_field"]
-    k = len(probs)
-    delta = 4.0 / accuracy
     key_list = ", ".join(ident(c) for c in keys)
-    long = long_values(df, fields, groups)
-
-    counts = materialize(sqlframe.run(
-        f"SELECT {key_list}, count(_x) AS _n FROM {{long}} GROUP BY {key_list}", long=long),
-        "quantile-counts")
-    summary = counts.selectExpr("max(_n) AS m", "count(1) AS g").first()
-    largest, n_keys = (summary["m"] or 0), summary["g"]
-    if largest > whole:
-        # Sketch only the large groups; writing the sketches keeps their brackets stable if
-        # executors are lost and work is recomputed.
-        fracs = ([max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs])
-        frac_list = double_list(fracs)
-        hint = "/*+ BROADCAST(b) */" if n_keys <= MAX_BROADCAST_GROUPS else ""
-        sketches = sqlframe.run(f"""
-            SELECT {hint} {', '.join('l.' + ident(c) for c in keys)},
-                   percentile_approx(l._x, array({frac_list}), {accuracy}) AS _b
-            FROM {{long}} l LEFT SEMI JOIN (SELECT * FROM {{counts}} WHERE _n > {whole}) b
-              ON {null_safe_on(keys, 'l', 'b')}
-            GROUP BY {', '.join('l.' + ident(c) for c in keys)}""", long=long, counts=counts)
-        stats = sqlframe.run(f"""
-            SELECT c.*, s._b FROM {{counts}} c LEFT JOIN {{sketches}} s
-              ON {null_safe_on(keys, 'c', 's')}""", counts=counts, sketches=sketches)
-        stats = materialize(stats, "quantile-sketches")
-    else:
-        stats = counts.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS _b")
-
-    prob_list = double_list(probs)
-    targets = sqlframe.run(f"""
-        SELECT {key_list}, _n, _t, _p, _pos,
-               CAST(floor(_pos) AS BIGINT) AS _rlo, CAST(ceil(_pos) AS BIGINT) AS _rhi,
-               CAST(CASE WHEN _n <= {whole} THEN -1 ELSE _t END AS INT) AS _iv,
-               CASE WHEN _n <= {whole} THEN CAST('-Infinity' AS DOUBLE)
-                    ELSE element_at(_b, _t + 1) END AS _lo,
-               CASE WHEN _n <= {whole} THEN CAST('Infinity' AS DOUBLE)
-                    ELSE element_at(_b, _t + 1 + {k}) END AS _hi
-        FROM (SELECT s.*, t._t, t._p, CAST(s._n - 1 AS DOUBLE) * t._p AS _pos
-              FROM {{stats}} s LATERAL VIEW posexplode(array({prob_list})) t AS _t, _p)""",
-                           stats=stats)
-    hint_i = "/*+ BROADCAST(i) */" if n_keys * k <= MAX_BROADCAST_GROUPS else ""
-    hint_p = "/*+ BROADCAST(p) */" if n_keys * k <= MAX_BROADCAST_GROUPS else ""
+    t_keys = ", ".join(f"t.{ident(c)}" for c in keys)
     out_groups = "".join(f"{ident(g)}, " for g in groups)
+    counted = materialize(sqlframe.run(f"""
+        SELECT {key_list}, _x, count(1) AS _c,
+               CAST(signum(_x) * floor(least(log1p(abs(_x)), 1000D) * {RANGES}) AS BIGINT) AS _range
+        FROM {{long}} GROUP BY {key_list}, _x""", long=long_values(df, fields, groups)), "value-counts")
     return sqlframe.run(f"""
-        WITH i AS (SELECT DISTINCT {key_list}, _iv, _lo, _hi FROM {{targets}}),
-        marked AS (
-          SELECT {hint_i} {', '.join('l.' + ident(c) for c in keys)}, i._iv,
-                 CASE WHEN l._x < i._lo THEN NULL ELSE l._x END AS _v
-          FROM {{long}} l JOIN i ON {null_safe_on(keys, 'l', 'i')}
-          WHERE l._x <= i._hi),
-        counted AS (
-          SELECT {key_list}, _iv, _v, count(1) AS _c FROM marked GROUP BY {key_list}, _iv, _v),
-        ranked AS (
-          SELECT *, sum(_c) OVER (PARTITION BY {key_list}, _iv ORDER BY _v ASC NULLS FIRST
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _end
-          FROM counted),
-        candidates AS (SELECT *, _end - _c AS _start FROM ranked WHERE _v IS NOT NULL),
-        p AS (SELECT * FROM {{targets}}),
+        WITH ranges AS (
+          SELECT {key_list}, _range, sum(_c) AS _c FROM {{counted}} GROUP BY {key_list}, _range),
+        placed AS (
+          SELECT *, sum(_c) OVER (PARTITION BY {key_list} ORDER BY _range) - _c AS _before,
+                 sum(_c) OVER (PARTITION BY {key_list}) AS _n
+          FROM ranges),
+        wanted AS (
+          SELECT *, CAST(floor(_pos) AS BIGINT) AS _lo, CAST(ceil(_pos) AS BIGINT) AS _hi
+          FROM (SELECT *, CAST(_n - 1 AS DOUBLE) * _p AS _pos
+                FROM placed LATERAL VIEW explode(array({double_list(probs)})) p AS _p)),
+        t AS (
+          SELECT * FROM wanted
+          WHERE _lo >= _before AND _lo < _before + _c OR _hi >= _before AND _hi < _before + _c),
+        inside AS (
+          SELECT c.*, sum(_c) OVER (PARTITION BY {key_list}, _range ORDER BY _x) AS _end
+          FROM {{counted}} c LEFT SEMI JOIN t ON {null_safe_on(keys, 'c', 't')} AND c._range = t._range),
         picked AS (
-          SELECT {hint_p} {', '.join('p.' + ident(c) for c in keys)}, p._t, p._p, p._n, p._pos,
-                 p._rlo,
-                 max(CASE WHEN p._rlo >= c._start AND p._rlo < c._end THEN c._v END) AS _vlo,
-                 max(CASE WHEN p._rhi >= c._start AND p._rhi < c._end THEN c._v END) AS _vhi
-          FROM candidates c JOIN p
-            ON {null_safe_on(keys, 'c', 'p')} AND p._iv = c._iv
-           AND p._rlo < c._end AND p._rhi >= c._start
-          GROUP BY {', '.join('p.' + ident(c) for c in keys)}, p._t, p._p, p._n, p._pos, p._rlo)
+          SELECT {t_keys}, t._p, t._n, t._pos, t._lo,
+                 max(CASE WHEN t._lo - t._before BETWEEN c._end - c._c AND c._end - 1 THEN c._x END) AS _vlo,
+                 max(CASE WHEN t._hi - t._before BETWEEN c._end - c._c AND c._end - 1 THEN c._x END) AS _vhi
+          FROM inside c JOIN t ON {null_safe_on(keys, 'c', 't')} AND c._range = t._range
+          GROUP BY {t_keys}, t._p, t._n, t._pos, t._lo)
         SELECT {out_groups}_field AS field, _p AS p, _n AS n,
-               CASE WHEN _pos - _rlo = 0 THEN _vlo
-                    WHEN _pos - _rlo = 0.5 THEN (_vlo + _vhi) / 2
-                    ELSE _vlo + (_vhi - _vlo) * (_pos - _rlo) END AS value
-        FROM picked""", long=long, targets=targets)
+               CASE WHEN _pos - _lo = 0 THEN _vlo
+                    WHEN _pos - _lo = 0.5 THEN (_vlo + _vhi) / 2
+                    ELSE _vlo + (_vhi - _vlo) * (_pos - _lo) END AS value
+        FROM picked""", counted=counted)
+
+
+def sketch_size(accuracy: int) -> int:
+    """KLL sketch size whose usual rank error is a third of ``n / accuracy``."""
+    return max(8, min(65_535, int((3 * 2.296 * accuracy) ** (1 / 0.9021))))
 
 
-def approx_quantiles(df: DataFrame, fields, probs, group_cols=(), accuracy: int = 10_000
-                     ) -> DataFrame:
+def approx_quantiles(df: DataFrame, fields, probs, group_cols=(), accuracy: int = 1_000) -> DataFrame:
     """Sketch quantiles (no interpolation) in the same long shape as :func:`exact_quantiles`.
 
-    Each value's rank is within ``n / accuracy`` of the exact rank.
+    Each value's rank is within ``n / accuracy`` of the exact rank; the error is random, and
+    beyond that bound only with a negligible chance. Sketches of a group are merged in two steps,
+    so no task has to take in those of all partitions.
     """
-    probs = [float(p) for p in probs]
     groups = list(group_cols)
     keys = ", ".join(ident(c) for c in groups + ["_field"])
     out_groups = "".join(f"{ident(g)}, " for g in groups)
-    long = long_values(df, fields, groups)
-    prob_list = double_list(probs)
+    size, fractions = sketch_size(accuracy), double_list(probs)
     return sqlframe.run(f"""
-        SELECT {out_groups}_field AS field, element_at(array({prob_list}), q._i + 1) AS p, n,
-               q.value
-        FROM (SELECT {keys}, count(_x) AS n,
-                     percentile_approx(_x, array({prob_list}), {accuracy}) AS _q
-              FROM {{long}} GROUP BY {keys})
-        LATERAL VIEW posexplode(_q) q AS _i, value""", long=long)
+        WITH parts AS (
+          SELECT {keys}, _part, count(1) AS _n, kll_sketch_agg_double(_x, {size}) AS _s
+          FROM (SELECT *, pmod(spark_partition_id(), {SKETCH_PARTS}) AS _part FROM {{long}})
+          GROUP BY {keys}, _part),
+        merged AS (
+          SELECT {keys}, sum(_n) AS n, kll_merge_agg_double(_s, {size}) AS _s FROM parts GROUP BY {keys})
+        SELECT {out_groups}_field AS field, element_at(array({fractions}), i + 1) AS p, n, value
+        FROM merged LATERAL VIEW posexplode(kll_sketch_get_quantile_double(_s, array({fractions}))) q
+          AS i, value""",
+                        long=long_values(df, fields, groups))
 
 
 def widen(long: DataFrame, group_cols, columns: dict[str, tuple[str, float]]) -> DataFrame:

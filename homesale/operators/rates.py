@@ -1,7 +1,7 @@
 """Monthly mortgage rates and their attachment to listings and sales.
 
 The monthly table has one row per calendar month of the series, so it is small and bounded by
-the series' span; it is broadcast to the extract rows, which are never shuffled for the join.
+the series' span.
 """
 
 from __future__ import annotations
@@ -9,12 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homesale.functions.dates import month_key_sql
 from homesale.functions.text import ident, to_timestamp_iso_sql
 from homesale.operators import sqlframe
-from homesale.operators.joins import broadcast_if_small
-
-# Row bound on the monthly rate table before broadcast (centuries of months).
-MAX_RATE_MONTHS = 100_000
 
 
 class RateCoverageError(ValueError):
@@ -37,7 +34,7 @@ def monthly_rates(weekly: DataFrame) -> DataFrame:
     reported value (scaled, half to even).
     """
     return sqlframe.run("""
-        SELECT date_format(date, 'yyyy-MM') AS year_month,
+        SELECT substr(CAST(date AS STRING), 1, 7) AS year_month,
                rint(CAST(avg(CAST(rate_30yr_fixed AS DECIMAL(20,8))) AS DOUBLE) * 1000.0) / 1000.0
                  AS rate_30yr_fixed
         FROM {weekly} GROUP BY 1""", weekly=weekly)
@@ -46,15 +43,14 @@ def monthly_rates(weekly: DataFrame) -> DataFrame:
 def attach_monthly_rate(df: DataFrame, rates: DataFrame, date_column: str) -> DataFrame:
     """Coerce ``date_column`` to a timestamp, key it by month and left-join the month's rate.
 
-    One output row per input row: the rate table has one row per month, and it is broadcast
-    behind a size check, so the rows are never shuffled for the join.
+    One output row per input row: the rate table has one row per month. Spark sees from its size
+    that it can be broadcast, so the rows are not shuffled for the join.
     """
-    rates = broadcast_if_small(rates.select("year_month", "rate_30yr_fixed"), MAX_RATE_MONTHS)
     items = [f"{to_timestamp_iso_sql('d.' + ident(c))} AS {ident(c)}" if c == date_column
              else f"d.{ident(c)}" for c in df.columns]
     return sqlframe.run(f"""
         SELECT k.*, r.rate_30yr_fixed
-        FROM (SELECT *, date_format({ident(date_column)}, 'yyyy-MM') AS year_month
+        FROM (SELECT *, {month_key_sql(ident(date_column))} AS year_month
               FROM (SELECT {', '.join(items)} FROM {{rows}} d)) k
         LEFT JOIN {{rates}} r ON k.year_month = r.year_month""", rows=df, rates=rates)
 

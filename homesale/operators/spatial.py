@@ -6,12 +6,12 @@ band, and a point meets only the edges of its own band:
 
 1. ``polygon_edges``: every ring of every part (holes included) becomes its edges.
 2. ``band_index``: each edge is copied to the bands ``floor(y / h)`` it touches and edges are
-   grouped per (feature, band) with the band's x-range. The index is as large as the polygon
-   layer, not the sales, and is broadcast behind a size check.
+   grouped per (part, band) with the band's x-range. The index is as large as the polygon
+   layer, not the sales.
 3. ``point_in_polygon_pairs``: distinct points join the index on their band (an equi-join) and
-   a ray-casting test counts edge crossings: a point is strictly inside a feature when it
-   crosses an odd number of its edges and lies on none of them. Even-odd counting handles
-   holes, multi-part features and self-crossing rings.
+   a ray-casting test counts edge crossings: a point is strictly inside a part when its
+   ray crosses an odd number of the part's edges and it lies on none of them. Even-odd counting
+   handles holes and self-crossing rings.
 4. ``assign_district``: a gate rejects points inside differently named districts, one name is
    kept per point and joined back to the rows on the coordinates, so rows are never multiplied.
 """
@@ -23,16 +23,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homesale.operators.joins import broadcast_if_small
 from homesale.operators.quality import usable_point
 
 UNIFIED = "Unified"
 EARTH_RADIUS_M = 6378137.0
 SUPPORTED_CRS = ("EPSG:4326", "EPSG:3857")
 
-# Bounds on broadcast tables: band-index rows (fixed by the polygon layer) and matched points.
-MAX_BROADCAST_BAND_ROWS = 2_000_000
-MAX_BROADCAST_POINTS = 5_000_000
 # Number of horizontal bands over the layer's height.
 DEFAULT_BANDS = 512
 
@@ -80,7 +76,7 @@ def band_height(edges: DataFrame, bands: int = DEFAULT_BANDS) -> float:
 
 
 def band_index(edges: DataFrame, height: float, extra=("DistrictName",)) -> DataFrame:
-    """Edges grouped per (feature, band) with the group's x-range.
+    """Edges grouped per (part of a feature, band) with the group's x-range.
 
     An edge is copied to every band its y-range touches, so a horizontal ray at height y meets
     only edges stored under band ``floor(y / height)``.
@@ -88,9 +84,9 @@ def band_index(edges: DataFrame, height: float, extra=("DistrictName",)) -> Data
     h = F.lit(float(height))
     lo = F.floor(F.least("y1", "y2") / h)
     hi = F.floor(F.greatest("y1", "y2") / h)
-    banded = edges.select("feature_id", *extra, "x1", "y1", "x2", "y2",
+    banded = edges.select("feature_id", *extra, "part", "x1", "y1", "x2", "y2",
                           F.explode(F.sequence(lo, hi)).alias("band"))
-    return banded.groupBy("feature_id", *extra, "band").agg(
+    return banded.groupBy("feature_id", *extra, "part", "band").agg(
         F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
         F.min(F.least("x1", "x2")).alias("xmin"),
         F.max(F.greatest("x1", "x2")).alias("xmax"))
@@ -134,14 +130,14 @@ def point_in_polygon_pairs(points: DataFrame, index: DataFrame, height: float,
     """Each (point, feature) with the point strictly inside the feature.
 
     ``points`` has ``x, y`` in the layer's CRS plus any key columns; ``index`` comes from
-    :func:`band_index`. The index is broadcast when it is within its size bound.
+    :func:`band_index`.
+    A feature of several parts contains the points that any one part contains.
     """
     keyed = points.withColumn("band", F.floor(F.col("y") / F.lit(float(height))))
-    index = broadcast_if_small(index, MAX_BROADCAST_BAND_ROWS)
     joined = keyed.join(index, "band").where(F.col("x").between(F.col("xmin"), F.col("xmax")))
     point_cols = [c for c in points.columns]
     return (joined.where(F.expr(STRICTLY_INSIDE))
-            .select(*point_cols, "feature_id", *extra))
+            .select(*point_cols, "feature_id", *extra).distinct())
 
 
 def usable_locations(rows: DataFrame, lon: str = "Longitude", lat: str = "Latitude") -> DataFrame:
@@ -172,23 +168,31 @@ def ambiguous_locations(pairs: DataFrame) -> DataFrame:
             .where(F.col("district_names") > 1))
 
 
+def require_unambiguous(pairs: DataFrame) -> None:
+    """Raise when any location lies in districts of different names, naming all of those."""
+    names = (pairs.join(ambiguous_locations(pairs), ["Longitude", "Latitude"], "left_semi")
+             .groupBy("DistrictName").agg(F.count_distinct("Longitude", "Latitude").alias("n")))
+    found = sorted((r["DistrictName"], r["n"]) for r in names.collect())
+    if found:
+        raise AmbiguousDistrictError("districts of different names share sale locations: "
+                                     + ", ".join(f"{name} ({n} shared)" for name, n in found))
+
+
 def assign_district(rows: DataFrame, pairs: DataFrame, check: bool = True) -> DataFrame:
     """Add ``DistrictName`` to every row: the containing Unified district, else null.
 
     Raises :class:`AmbiguousDistrictError` when a location lies inside two different names.
-    One name is kept per location, so the left join on the coordinates cannot add rows.
+    One name is kept per location, so the left join on the coordinates cannot add rows. Rows
+    without a usable point get keys outside the range of longitudes, each its own, so that they
+    match nothing and spread over all partitions.
     """
     if check:
-        bad = ambiguous_locations(pairs).limit(5).collect()
-        if bad:
-            raise AmbiguousDistrictError(
-                "Some properties matched more than one Unified district: "
-                + ", ".join(f"({r[0]}, {r[1]})" for r in bad))
+        require_unambiguous(pairs)
     named = pairs.groupBy("Longitude", "Latitude").agg(F.min("DistrictName").alias("DistrictName"))
-    named = broadcast_if_small(named, MAX_BROADCAST_POINTS)
     usable = usable_point()
-    keyed = rows.withColumns({"_lon": F.when(usable, F.col("Longitude")),
-                              "_lat": F.when(usable, F.col("Latitude"))})
+    keyed = rows.withColumns({
+        "_lon": F.when(usable, F.col("Longitude")).otherwise(1000.0 + F.abs(F.hash(*rows.columns).cast("double"))),
+        "_lat": F.when(usable, F.col("Latitude")).otherwise(0.0)})
     joined = keyed.join(named.withColumnsRenamed({"Longitude": "_lon", "Latitude": "_lat"}),
                         ["_lon", "_lat"], "left")
     return joined.select(*rows.columns, "DistrictName")

@@ -10,6 +10,7 @@ lineage.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,14 @@ from homesale.sources import extracts
 from homesale.sources.rates import parse_weekly_rates
 from homesale.sources.sinks import materialize
 
-CLEANING_REQUIRED = quality.DATE_COLUMNS + quality.NUMERIC_COLUMNS + ("rate_30yr_fixed",)
+# Columns, with their types, that the cleaning and feature stages start from.
+CLEANING_INPUT = dict.fromkeys(quality.DATE_COLUMNS + quality.NUMERIC_COLUMNS, "string")
+FEATURE_INPUT = {c: "timestamp_ntz" if c in quality.DATE_COLUMNS else
+                 "double" if c in quality.NUMERIC_COLUMNS else "string"
+                 for c in features.FEATURE_REQUIRED}
+# Everything that the market, district and outlier reports read of a sold line.
+REPORT_COLUMNS = ("line_id", "source_file", "PropertyType", *dict.fromkeys(
+    [*CLEANING_INPUT, *FEATURE_INPUT]))
 CLEANED_TYPE_COLUMNS = quality.DATE_COLUMNS + quality.NUMERIC_COLUMNS + ("rate_30yr_fixed",)
 
 
@@ -39,11 +47,17 @@ class MarketData:
         self.persist = persist
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, **kwargs) -> "MarketData":
+    def from_parquet(cls, spark: SparkSession, folder: str, sold_columns=None, **kwargs) -> "MarketData":
         """Read ``monthly_files``, ``sold_rows``, ``listing_rows``, ``weekly_rates`` and
-        ``district_areas`` stored as ``<folder>/<name>.parquet``."""
+        ``district_areas`` stored as ``<folder>/<name>.parquet``.
+
+        With ``sold_columns`` only those columns of sold lines are read, so that the stage tables
+        written for a report are no wider than it needs.
+        """
         folder = folder.rstrip("/")
         extract = extracts.ExtractTables.from_parquet(spark, folder)
+        if sold_columns:
+            extract = replace(extract, sold_lines=extract.sold_lines.select(*sold_columns))
         return cls(spark, extract, spark.read.parquet(f"{folder}/weekly_rates.parquet"),
                    spark.read.parquet(f"{folder}/district_areas.parquet"), **kwargs)
 
@@ -53,9 +67,6 @@ class MarketData:
             return df
         return materialize(df, purpose)
 
-    def release(self) -> None:
-        """Nothing is held in memory; checkpoint files belong to the checkpoint folder."""
-
     # Ingest -------------------------------------------------------------------------------
 
     def chosen_sold_lines(self, keep_missing_tokens: bool = False, with_file: bool = False
@@ -104,7 +115,8 @@ class MarketData:
     @cached_property
     def cleaning_input(self) -> DataFrame:
         """Rate-enriched sales, coerced and flagged, before any row is removed."""
-        df = filters.require_columns(self.sold_with_rates, CLEANING_REQUIRED)
+        filters.check_stage_input("cleaning", self.combined_sold, CLEANING_INPUT)
+        df = self.sold_with_rates
         df = quality.coerce_numerics(quality.coerce_dates(df),
                                      quality.NUMERIC_COLUMNS + ("rate_30yr_fixed",))
         return self._keep(quality.add_flags(df), "cleaning-input")
@@ -131,7 +143,7 @@ class MarketData:
     @cached_property
     def enriched(self) -> DataFrame:
         """Cleaned sales with market metrics and the containing Unified district's name."""
-        base = filters.require_columns(self.cleaned, features.FEATURE_REQUIRED)
+        base = filters.check_stage_input("feature", self.cleaned, FEATURE_INPUT)
         with_metrics = features.add_market_metrics(base)
         return self._keep(spatial.assign_district(with_metrics, self.district_pairs), "enriched")
 

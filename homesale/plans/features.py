@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from homesale.operators import features, quality, spatial, sqlframe
 from homesale.plans import sqltext as q
-from homesale.plans.context import MarketData
+from homesale.plans.context import REPORT_COLUMNS, MarketData
 from homesale.session import fresh_work_dir
 from homesale.sources import extracts
 from homesale.sources.sinks import read_table, write_report, write_table
@@ -57,12 +57,14 @@ def feature_job(data: MarketData, out_dir: str, fmt: str = "parquet") -> dict[st
     out = {"enriched": write_table(checked_enriched(data), os.path.join(out_dir, "sold_enriched"),
                                    fmt)}
     for name, df in feature_reports(data).items():
-        out[name] = write_report(df, os.path.join(out_dir, name))
+        order = ("sold_records DESC", "CountyOrParish NULLS LAST") if name == "county_segment_summary" else ()
+        out[name] = write_report(df, os.path.join(out_dir, name), order_by=order)
     return out
 
 
 def _data(spark, folder) -> MarketData:
-    return MarketData.from_parquet(spark, folder)
+    """Stages with the columns that reports read."""
+    return MarketData.from_parquet(spark, folder, sold_columns=REPORT_COLUMNS)
 
 
 def district_polygon_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,11 +118,8 @@ def district_market_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_sold_features(spark: SparkSession, folder: str) -> DataFrame:
     """Run the feature job and return the enriched table it wrote."""
-    data = _data(spark, folder)
-    try:
-        out = feature_job(data, fresh_work_dir(spark, "features"))
-    finally:
-        data.release()
+    data = MarketData.from_parquet(spark, folder)
+    out = feature_job(data, fresh_work_dir(spark, "features"))
     return read_table(spark, out["enriched"])
 
 

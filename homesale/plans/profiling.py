@@ -19,8 +19,14 @@ from homesale.session import fresh_work_dir
 from homesale.sources import extracts
 from homesale.sources.sinks import read_table, write_report, write_table
 
-# Sketch accuracy of the approximate distribution (rank error at most n / 10,000).
-APPROX_ACCURACY = 10_000
+# Sketch accuracy of the approximate distribution (ranks within n / 1,000).
+APPROX_ACCURACY = 1_000
+
+
+# The line that matters most comes first in a written report.
+_MOST_NULLS = ("null_percent DESC", "null_count DESC", "column")
+REPORT_ORDER = {"property_type_frequencies": ("row_count DESC", "PropertyType NULLS LAST"),
+                "null_profile": _MOST_NULLS, "high_null_columns": _MOST_NULLS}
 
 
 def aligned_column_count(data: MarketData) -> int:
@@ -30,7 +36,15 @@ def aligned_column_count(data: MarketData) -> int:
 
 
 def _profile(data: MarketData) -> DataFrame:
-    return profiling.null_profile(data.profile_residential, data.profile_columns)
+    return profiling.null_profile(data.profile_lines, data.profile_columns,
+                                  counted=filters.residential_normalized_sql())
+
+
+def _distribution_values(data: MarketData) -> DataFrame:
+    """The profiled fields that any chosen file's header has, as numbers."""
+    chosen = extracts.chosen_files(data.extract.files, "sold", data.months)
+    fields = extracts.aligned_columns(chosen, profiling.PROFILED_FIELDS)
+    return profiling.currency_cleaned(data.profile_residential.select("line_id", *fields))
 
 
 def profile_reports(data: MarketData) -> dict[str, DataFrame]:
@@ -44,15 +58,14 @@ def profile_reports(data: MarketData) -> dict[str, DataFrame]:
             data.profile_lines, filters.residential_normalized_sql(), n, n),
         "null_profile": null_summary,
         "high_null_columns": profiling.high_null_columns(null_summary),
-        "numeric_distribution": profiling.numeric_distribution(
-            profiling.currency_cleaned(data.profile_residential)),
+        "numeric_distribution": profiling.numeric_distribution(_distribution_values(data)),
     }
 
 
 def profile_job(data: MarketData, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Write the six profile reports and the filtered, currency-cleaned sold table."""
     extracts.require_files(data.extract, "sold", data.months)
-    out = {name: write_report(df, os.path.join(out_dir, name))
+    out = {name: write_report(df, os.path.join(out_dir, name), order_by=REPORT_ORDER.get(name, ()))
            for name, df in profile_reports(data).items()}
     out["filtered"] = write_table(profiling.currency_cleaned(data.profile_residential),
                                   os.path.join(out_dir, "sold_profiled"), fmt)
@@ -98,13 +111,12 @@ def top_null_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_distribution(spark: SparkSession, folder: str) -> DataFrame:
     data = _data(spark, folder)
-    return profiling.numeric_distribution(profiling.currency_cleaned(data.profile_residential))
+    return profiling.numeric_distribution(_distribution_values(data))
 
 
 def approx_numeric_distribution(spark: SparkSession, folder: str) -> DataFrame:
     data = _data(spark, folder)
-    return profiling.numeric_distribution(profiling.currency_cleaned(data.profile_residential),
-                                          exact=False, accuracy=APPROX_ACCURACY)
+    return profiling.numeric_distribution(_distribution_values(data), exact=False, accuracy=APPROX_ACCURACY)
 
 
 def clean_currency_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +180,7 @@ SELECT '{profiling.NORMALIZED_FILTER_TEXT.replace("'", "''")}' AS filter_applied
   CAST({len(_COLS)} AS BIGINT) AS columns_after_filter"""
 
 _NULL_ROWS = "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column, {_dtype(c, 'residential')} AS dtype, "
+    f"SELECT '{c}' AS column, {_dtype(c, 'chosen_sold')} AS dtype, "
     f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
     f"{q.pct(f'count(*) FILTER (WHERE {c} IS NULL)', 'count(*)', 2)} AS null_percent, "
     f"count(*) FILTER (WHERE {c} IS NOT NULL) AS non_null_count FROM residential" for c in _COLS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homesale.functions.text import null_if_missing, to_double
 
 # A date-only ISO calendar date.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_weekly_rates(raw: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from homesale.operators import sqlframe
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> str:
     """Write a dataset, replacing earlier output at ``path``; tables stay split across files."""
@@ -19,8 +23,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     return path
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "csv") -> str:
-    """Write a small report as one file (reports have one row per column, rule or group)."""
+def write_report(df: DataFrame, path: str, fmt: str = "csv", order_by: Sequence[str] = ()) -> str:
+    """Write a small report as one file (reports have one row per column, rule or group).
+
+    ``order_by`` lists SQL sort keys, so that the most important line comes first.
+    """
+    if order_by:
+        df = sqlframe.run(f"SELECT * FROM {{report}} ORDER BY {', '.join(order_by)}", report=df)
     return write_table(df.coalesce(1), path, fmt)
 
 

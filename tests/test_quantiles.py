@@ -1,4 +1,4 @@
-"""Exact quantiles against a brute-force computation, including the sketch-bracketed path."""
+"""Exact quantiles against a brute-force computation, with one hot group."""
 
 from __future__ import annotations
 
@@ -50,13 +50,11 @@ def _expected(rows, fields):
     return out
 
 
-@pytest.mark.parametrize("whole_group_rows", [None, 10], ids=["whole-groups", "sketch-brackets"])
-def test_exact_quantiles_match_brute_force(spark, whole_group_rows):
+def test_exact_quantiles_match_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, a double, b double").repartition(5)
-    kwargs = {"accuracy": 50, "whole_group_rows": whole_group_rows} if whole_group_rows else {}
     got = {(r["g"], r["field"], r["p"]): (r["n"], r["value"])
-           for r in exact_quantiles(df, ["a", "b"], PROBS, ["g"], **kwargs).collect()}
+           for r in exact_quantiles(df, ["a", "b"], PROBS, ["g"]).collect()}
     want = _expected(rows, ["a", "b"])
     assert set(got) == set(want)
     for key, (n, v) in want.items():
@@ -68,15 +66,14 @@ def test_global_quantiles_without_groups(spark):
     values = [float(v) for v in range(1, 1001)] + [None]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = {r["p"]: r["value"] for r in
-           exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], accuracy=20, whole_group_rows=10)
-           .collect()}
+           exact_quantiles(df, ["x"], [0.25, 0.5, 0.75]).collect()}
     assert got == {0.25: 250.75, 0.5: 500.5, 0.75: 750.25}
 
 
 def test_approx_quantiles_within_rank_error(spark):
-    xs = list(range(10_000))
-    df = spark.createDataFrame([(float(x),) for x in xs], "x double")
+    xs = list(range(200_000))
+    df = spark.createDataFrame([(float(x),) for x in xs], "x double").repartition(7)
     accuracy = 1000
     for r in approx_quantiles(df, ["x"], [0.1, 0.5, 0.9], accuracy=accuracy).collect():
-        rank = xs.index(int(r["value"]))
+        rank = int(r["value"])
         assert abs(rank - r["p"] * len(xs)) <= len(xs) / accuracy + 1

@@ -3,8 +3,10 @@
     spark-submit -m homesale chain <input_folder> <output_folder>
     python -m homesale cleaning <input_folder> <output_folder> --master local[8]
 
+    python -m homesale chain <csv_folder> <output_folder> --rates rates.csv --districts districts.geojson
+
 ``input_folder`` holds ``monthly_files``, ``sold_rows``, ``listing_rows``, ``weekly_rates`` and
-``district_areas`` as Parquet. Each job writes its tables and reports under ``output_folder``
+``district_areas`` as Parquet, or, with ``--rates`` and ``--districts``, the monthly CSV files. Each job writes its tables and reports under ``output_folder``
 and prints the written paths as JSON. Stage tables shared by several steps are written under
 the folder named by ``spark.checkpoint.dir``, which must be shared storage on a cluster.
 """
@@ -36,9 +38,14 @@ def main(argv=None) -> None:
     parser.add_argument("output_folder")
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     parser.add_argument("--format", default="parquet", help="format of the written tables")
+    parser.add_argument("--rates", help="CSV file of weekly mortgage rates, for a folder of CSV files")
+    parser.add_argument("--districts", help="GeoJSON file of school districts, for a folder of CSV files")
     args = parser.parse_args(argv)
+    if bool(args.rates) != bool(args.districts):
+        parser.error("--rates and --districts go together")
     spark = build_session(args.master)
-    data = MarketData.from_parquet(spark, args.input_folder)
+    data = (MarketData.from_files(spark, args.input_folder, args.rates, args.districts) if args.rates
+            else MarketData.from_parquet(spark, args.input_folder))
     written = JOBS[args.job](data, args.output_folder, args.format)
     print(json.dumps(written, indent=2, default=str))
 

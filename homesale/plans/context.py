@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from homesale.operators import features, filters, outliers, quality, rates, spatial
 from homesale.sources import districts as district_source
-from homesale.sources import extracts
+from homesale.sources import csv_files, extracts
 from homesale.sources.rates import parse_weekly_rates
 from homesale.sources.sinks import materialize
 
@@ -61,6 +61,13 @@ class MarketData:
         return cls(spark, extract, spark.read.parquet(f"{folder}/weekly_rates.parquet"),
                    spark.read.parquet(f"{folder}/district_areas.parquet"), **kwargs)
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, folder: str, rate_file: str, district_file: str,
+                   **kwargs) -> "MarketData":
+        """Read a folder of monthly CSV files, a rate CSV file and a GeoJSON district file."""
+        return cls(spark, csv_files.read_monthly_folder(spark, folder), csv_files.read_rate_file(spark, rate_file),
+                   district_source.read_geojson_features(spark, district_file), **kwargs)
+
     def _keep(self, df: DataFrame, purpose: str = "stage") -> DataFrame:
         """Materialise a stage table that several jobs read (see the module docstring)."""
         if not self.persist:

@@ -24,9 +24,3 @@ def parse_weekly_rates(raw: DataFrame) -> DataFrame:
     rate = to_double(F.col(raw.columns[1]).cast("string"))
     return (raw.select(date.alias("date"), rate.alias("rate_30yr_fixed"))
             .where(F.col("date").isNotNull() & F.col("rate_30yr_fixed").isNotNull()))
-
-
-def read_weekly_rates_csv(spark, path: str) -> DataFrame:
-    """Read a two-column CSV series with a header, as published by rate statistics services."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return parse_weekly_rates(raw)

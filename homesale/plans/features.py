@@ -19,6 +19,8 @@ from homesale.session import fresh_work_dir
 from homesale.sources import extracts
 from homesale.sources.sinks import read_table, write_report, write_table
 
+# The largest county comes first in the written report.
+COUNTY_ORDER = ("sold_records DESC", "CountyOrParish NULLS LAST")
 DISTRICT_MEDIANS = {"median_close_price": ("ClosePrice", 0.5),
                     "median_price_per_sq_ft": ("PricePerSqFt", 0.5),
                     "median_days_on_market": ("DaysOnMarket", 0.5)}
@@ -57,7 +59,7 @@ def feature_job(data: MarketData, out_dir: str, fmt: str = "parquet") -> dict[st
     out = {"enriched": write_table(checked_enriched(data), os.path.join(out_dir, "sold_enriched"),
                                    fmt)}
     for name, df in feature_reports(data).items():
-        order = ("sold_records DESC", "CountyOrParish NULLS LAST") if name == "county_segment_summary" else ()
+        order = COUNTY_ORDER if name == "county_segment_summary" else ()
         out[name] = write_report(df, os.path.join(out_dir, name), order_by=order)
     return out
 

@@ -35,7 +35,7 @@ def aligned_column_count(data: MarketData) -> int:
     return len(extracts.aligned_columns(chosen, extracts.SOLD_COLUMNS))
 
 
-def _profile(data: MarketData) -> DataFrame:
+def null_report(data: MarketData) -> DataFrame:
     return profiling.null_profile(data.profile_lines, data.profile_columns,
                                   counted=filters.residential_normalized_sql())
 
@@ -50,7 +50,7 @@ def _distribution_values(data: MarketData) -> DataFrame:
 def profile_reports(data: MarketData) -> dict[str, DataFrame]:
     cols = data.profile_columns
     n = aligned_column_count(data)
-    null_summary = _profile(data)
+    null_summary = null_report(data)
     return {
         "raw_column_types": profiling.column_types(data.profile_lines, cols),
         "property_type_frequencies": profiling.category_frequencies(data.profile_lines),
@@ -98,15 +98,15 @@ def residential_filter_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return _profile(_data(spark, folder))
+    return null_report(_data(spark, folder))
 
 
 def high_null_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.high_null_columns(_profile(_data(spark, folder)))
+    return profiling.high_null_columns(null_report(_data(spark, folder)))
 
 
 def top_null_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.top_null_columns(_profile(_data(spark, folder)))
+    return profiling.top_null_columns(null_report(_data(spark, folder)))
 
 
 def numeric_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,15 +28,15 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", order_by: Sequence[
 
     ``order_by`` lists SQL sort keys, so that the most important line comes first.
     """
-    if order_by:
-        df = sqlframe.run(f"SELECT * FROM {{report}} ORDER BY {', '.join(order_by)}", report=df)
+    if order_by:  # sorted inside the one partition; merging sorted ones might mix them up
+        df = sqlframe.run(f"SELECT * FROM {{report}} SORT BY {', '.join(order_by)}", report=df.repartition(1))
     return write_table(df.coalesce(1), path, fmt)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     if fmt == "csv":
-        return spark.read.option("header", True).option("multiLine", True) \
-            .option("escape", '"').csv(path)
+        return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return spark.read.format(fmt).load(path)
 
 

@@ -13,7 +13,7 @@ import pytest
 
 from conftest import assert_same_as_sql
 from homesale.operators.rates import RateCoverageError
-from homesale.plans import chain, cleaning, features, ingest, outliers, profiling, rates
+from homesale.plans import chain, cleaning, features, homes, ingest, outliers, profiling, rates
 from homesale.streaming import ingest as streaming
 
 CASES = [
@@ -28,11 +28,16 @@ CASES = [
     (ingest.missing_token_nulls, ingest.MISSING_TOKEN_NULLS_SQL),
     (ingest.residential_exact_filter, ingest.RESIDENTIAL_EXACT_FILTER_SQL),
     (ingest.residential_normalized_filter, ingest.RESIDENTIAL_NORMALIZED_FILTER_SQL),
+    (homes.current_listings, homes.CURRENT_LISTINGS_SQL),
+    (homes.resold_listing_summary, homes.RESOLD_LISTING_SUMMARY_SQL),
+    (homes.listing_sale_match, homes.LISTING_SALE_MATCH_SQL),
+    (homes.county_months_of_supply, homes.COUNTY_MONTHS_OF_SUPPLY_SQL),
     (rates.weekly_rate_parse, rates.WEEKLY_RATE_PARSE_SQL),
     (rates.monthly_mortgage_rates, rates.MONTHLY_MORTGAGE_RATES_SQL),
     (rates.sold_rate_enrichment, rates.SOLD_RATE_ENRICHMENT_SQL),
     (rates.rate_join_coverage, rates.RATE_JOIN_COVERAGE_SQL),
     (rates.unmatched_rate_months, rates.UNMATCHED_RATE_MONTHS_SQL),
+    (rates.rate_gate_refusals, rates.RATE_GATE_REFUSALS_SQL),
     (rates.month_key_of_close, rates.MONTH_KEY_SQL),
     (rates.monthly_listing_volume_with_rate, rates.MONTHLY_LISTING_VOLUME_WITH_RATE_SQL),
     (rates.monthly_rate_price_trend, rates.MONTHLY_RATE_PRICE_TREND_SQL),
@@ -115,6 +120,12 @@ def test_odd_tables(spark, data_root, case):
     assert_same_as_sql(query(spark, folder), sql, folder)
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_comparable_sales(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    assert_same_as_sql(homes.comparable_sales(spark, folder).drop("distance_km"), homes.COMPARABLE_SALES_SQL, folder)
+
+
 @pytest.mark.parametrize("query", [rates.sold_rate_enrichment, rates.listing_rate_enrichment,
                                    chain.full_market_chain], ids=lambda q: q.__name__)
 def test_rate_gate_refuses_rows_without_rate(spark, data_root, query):

@@ -62,7 +62,7 @@ def test_a_final_line_break_is_no_number_or_date(spark):
 
 def test_types_come_from_all_lines_and_counts_from_residential(market):
     data = market([("2024-01-02", "Residential", "5", "7"), ("2024-01-02", "Land", "6", "Oakton")])
-    got = {r["column"]: r for r in profiling._profile(data).collect()}
+    got = {r["column"]: r for r in profiling.null_report(data).collect()}
     assert (got["City"]["dtype"], got["City"]["non_null_count"]) == ("string", 1)
     assert got["LivingArea"]["null_percent"] == 100
 

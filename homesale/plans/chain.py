@@ -26,12 +26,25 @@ def run_chain(data: MarketData, out_dir: str, fmt: str = "parquet") -> dict[str,
     }
     if "sold_error" in result["rates"]:
         raise result["rates"]["sold_error"]
+    if fmt != "csv":  # text files don't keep the types
+        data.sold_with_rates = read_table(data.spark, result["rates"]["sold"], fmt)
+    return result | sales_stages(data, out_dir, fmt)
+
+
+def sales_stages(data: MarketData, out_dir: str, fmt: str = "parquet") -> dict[str, dict]:
+    """Clean, enrich and filter the sales, writing each stage's table and reports."""
+    result = {}
     result["cleaning"] = cleaning.cleaning_job(data, os.path.join(out_dir, "cleaning"), fmt)
     result["features"] = features.feature_job(data, os.path.join(out_dir, "features"), fmt)
     result["outliers"] = outliers.outlier_job(data, os.path.join(out_dir, "outliers"), fmt)
     return result
 
 
+def analyse_sales(data: MarketData, out_dir: str) -> DataFrame:
+    """The outlier-filtered sales, whether or not every sale has a rate."""
+    return read_table(data.spark, sales_stages(data, out_dir)["outliers"]["filtered"])
+
+
 def full_market_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Run the chain into a fresh folder and return the outlier-filtered table it wrote."""
     data = MarketData.from_parquet(spark, folder)

@@ -1,11 +1,14 @@
 """A word-pair language model with interpolated modified Kneser-Ney smoothing.
 
 Counting is a Spark job over packed arrays. Map tasks count the pairs of many texts at once and
-deal them by the first word's hash; each reducer merges one range of hashes, so all words that
-follow a word meet there after being counted. A second shuffle gathers, for every word, in how
-many different contexts it occurs. Each range is stored as sorted hash arrays in the shared
-checkpoint folder. Workers map those files into memory and read only the pages they need, so the
-model's size is bound by storage and not by an executor's memory.
+deal them by the pair's hash, so the many pairs of a frequent word spread over all reducers. Each
+reducer merges one range of hashes and sums up, for every word in there, how many pairs it ends
+and begins. A second shuffle adds up these few numbers for each word. Each range is stored as
+sorted hash arrays in the shared checkpoint folder. Workers map those files into memory and read
+only the pages they need, so the model's size is bound by storage and not by an executor's memory.
+
+A reducer holds one range at a time. ``spark.sql.shuffle.partitions`` sets the number of ranges
+and should grow with the corpus.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from homesale.session import fresh_work_dir
 START, END = np.uint64(1), np.uint64(2)
 FLUSH_TOKENS = 4_000_000  # tokens that a map task counts together
 _COUNTS = 5  # how many things occur once, twice, three times, four times and in all
+# Of a word: occurrences, different words before it, and words that follow it once, twice and more often.
+WORD_COLUMNS = {"occurs": np.int64, "contexts": np.int64, "once": np.uint32, "twice": np.uint32, "often": np.uint32}
 
 
 def _sequences(texts: pa.Array):
@@ -36,13 +41,11 @@ def _sequences(texts: pa.Array):
         yield np.where(before == END, START, before), tokens, counts + 1
 
 
-def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order that sorts by the keys, first key first, and the start of each group in it."""
-    order = np.lexsort(keys[::-1])
-    if not len(order):
-        return order, order
-    new = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
-    return order, np.concatenate([[0], np.flatnonzero(new) + 1])
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that sorts the keys, and the start of each group of equal ones in it."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(keys)])
 
 
 def _ranges(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -100,12 +103,11 @@ class HashTables:
                 self.files[name] = np.memmap(path, np.uint8, "r")
         return self.files[name]
 
-    def find(self, table: str, route: np.ndarray, keys: np.ndarray, kinds: tuple) -> list[np.ndarray]:
-        """Values of the keys, which ``route`` leads to their files; 0 where there is none."""
+    def find(self, table: str, keys: np.ndarray, *kinds: type) -> list[np.ndarray]:
+        """Values of the keys, one array for each kind; 0 where there is none."""
         out = [np.zeros(len(keys), k) for k in kinds]
-        part_of = _ranges(route, self.parts)
-        order = np.lexsort((keys, part_of))
-        edges = np.searchsorted(part_of[order], np.arange(self.parts + 1))
+        order = np.argsort(keys)
+        edges = np.searchsorted(_ranges(keys[order], self.parts), np.arange(self.parts + 1))
         for part in np.flatnonzero(np.diff(edges)):
             data = self._file(f"{table}-{part}")
             if data is None:
@@ -149,12 +151,13 @@ class NgramModel:
 
     def log_probabilities(self, tables: HashTables, context: np.ndarray, token: np.ndarray):
         """(log10 probability, count in the training texts) of each token after its context."""
-        count, contexts = tables.find("words", token, token, (np.int64, np.int64))
-        # A word is followed as often as it occurs; a text's start as often as its end occurs.
-        ended = tables.find("words", np.array([END]), np.array([END]), (np.int64, np.int64))[0][0]
-        total = np.where(context == START, ended, np.concatenate([[0], count[:-1]]))
-        pair, = tables.find("pairs", context, mixed(context, token), (np.uint32,))
-        followers = tables.find("contexts", context, context, (np.uint32,) * 3)
+        words = np.concatenate([[START, END], token])
+        count, contexts, *followers = tables.find("words", words, *WORD_COLUMNS.values())
+        count[0] = count[1]  # a text starts as often as one ends
+        before = np.where(context == START, 0, np.arange(1, len(token) + 1))  # each context's place in words
+        total, followers = count[before], [f[before] for f in followers]
+        count, contexts = count[2:], contexts[2:]
+        pair, = tables.find("pairs", mixed(context, token), np.uint32)
         taken, low = _discounts(np.array(self.pair_counts)), _discounts(np.array(self.context_counts))
         classes = np.array([*self.context_counts[:2], self.contexts_of_many])
         uniform = 1 / (self.distinct_tokens + 1)
@@ -186,44 +189,44 @@ def train(docs: DataFrame) -> NgramModel:
 
     def counted(held):
         context, token = map(np.concatenate, zip(*held))
-        order, starts = _groups(context, token)
+        pair = mixed(context, token)
+        order, starts = _groups(pair)
         times = np.diff(np.append(starts, len(order))).astype(np.uint32)
-        context, token = context[order[starts]], token[order[starts]]
-        rows = _pack(_ranges(context, parts), parts, context, token, times)
+        first = order[starts]
+        part = _ranges(pair[first], parts)
+        near = np.lexsort((token[first], context[first], part))  # equal contexts side by side compress well
+        rows = _pack(part[near], parts, context[first][near], token[first][near], times[near])
         return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["part", "context", "token", "times"])
 
     def merge_pairs(table: pa.Table) -> pa.Table:
-        part = table["part"][0].as_py()
         context, token = _unpack(table, "context", np.uint64), _unpack(table, "token", np.uint64)
-        order, starts = _groups(context, token)
+        pair = mixed(context, token)
+        order, starts = _groups(pair)
         times = np.add.reduceat(_unpack(table, "times", np.uint32)[order].astype(np.int64), starts)
-        context, token = context[order[starts]], token[order[starts]]
-        _store(folder, f"pairs-{part}", mixed(context, token), np.minimum(times, 2**32 - 1).astype(np.uint32))
-        firsts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-        _store(folder, f"contexts-{part}", context[firsts], *(
-            np.add.reduceat(x, firsts, dtype=np.uint32) for x in (times == 1, times == 2, times > 2)))
-        order, starts = _groups(token)
-        occurs = np.add.reduceat(times[order], starts)
-        contexts = np.diff(np.append(starts, len(order))).astype(np.uint32)
-        token = token[order[starts]]
-        rows = list(_pack(_ranges(token, parts), parts, token, occurs, contexts))
+        first = order[starts]
+        _store(folder, f"pairs-{table['part'][0].as_py()}", pair[first], np.minimum(times, 2**32 - 1).astype(np.uint32))
+        words, place = np.unique(np.concatenate([token[first], context[first]]), return_inverse=True)
+        ends, begins = np.split(place, 2)
+        sums = [np.bincount(ends, times, len(words)), np.bincount(ends, minlength=len(words)),
+                *(np.bincount(begins[x], minlength=len(words)) for x in (times == 1, times == 2, times > 2))]
+        rows = list(_pack(_ranges(words, parts), parts, words, *map(np.ndarray.astype, sums, WORD_COLUMNS.values())))
         stats = [_count_of_counts(times).tolist()] + [[0] * _COUNTS] * (len(rows) - 1)
-        return pa.table([pa.array(x) for x in zip(*rows)] + [pa.array(stats)],
-                        ["part", "token", "occurs", "contexts", "pairs"])
+        return pa.table([pa.array(x) for x in zip(*rows)] + [pa.array(stats)], ["part", "word", *WORD_COLUMNS, "pairs"])
 
     def merge_words(table: pa.Table) -> pa.Table:
-        token = _unpack(table, "token", np.uint64)
-        order, starts = _groups(token)
-        occurs = np.add.reduceat(_unpack(table, "occurs", np.int64)[order], starts)
-        contexts = np.add.reduceat(_unpack(table, "contexts", np.uint32)[order].astype(np.int64), starts)
-        _store(folder, f"words-{table['part'][0].as_py()}", token[order[starts]], occurs, contexts)
+        word = _unpack(table, "word", np.uint64)
+        order, starts = _groups(word)
+        sums = [np.add.reduceat(_unpack(table, name, kind)[order], starts, dtype=kind)
+                for name, kind in WORD_COLUMNS.items()]
+        _store(folder, f"words-{table['part'][0].as_py()}", word[order[starts]], *sums)
+        occurs, contexts = sums[:2]
         return pa.table({"tokens": [int(occurs.sum())], "many": [int((contexts > 2).sum())],
-                         "words": [_count_of_counts(contexts).tolist()],
+                         "words": [_count_of_counts(contexts[contexts > 0]).tolist()],
                          "pairs": [np.sum(table["pairs"].to_pylist(), axis=0).tolist()]})
 
     counts = (docs.select("text").mapInArrow(count_pairs, "part BIGINT, context BINARY, token BINARY, times BINARY")
-              .groupBy("part").applyInArrow(merge_pairs, "part BIGINT, token BINARY, occurs BINARY, "
-                                                         "contexts BINARY, pairs ARRAY<BIGINT>")
+              .groupBy("part").applyInArrow(merge_pairs, f"part BIGINT, word BINARY, {', '.join(f'{c} BINARY' for c in WORD_COLUMNS)}, "
+                                                         "pairs ARRAY<BIGINT>")
               .groupBy("part").applyInArrow(merge_words, "tokens BIGINT, many BIGINT, words ARRAY<BIGINT>, "
                                                          "pairs ARRAY<BIGINT>").collect())
     none = [[0] * _COUNTS]

@@ -25,10 +25,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of a ``benchmark`` item."""
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    hit = materialize(found.filter("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct(), "contaminated")
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
+    """Documents without any passage of a ``benchmark`` item.
+
+    Texts are told apart by their digests, so rows that share an id, or have none, are judged one by one.
+    """
+    texts = docs.select(F.sha2("text", 256).alias("doc_id"), "text")
+    found = decontamination.find_passages(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    hit = materialize(found.filter("n_hit > 0").select(F.col("doc_id").alias("digest")).distinct(), "contaminated")
+    return docs.join(hit, F.sha2(docs["text"], 256) == hit["digest"], "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

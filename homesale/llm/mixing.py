@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from homesale.functions.text import ident
 from homesale.operators import sqlframe
 from homesale.sources.sinks import materialize
 
@@ -61,13 +62,13 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, seed
     A column ``copy`` that ``docs`` has already is replaced. Rows alike in id and text are drawn
     alike. An empty table stays empty.
     """
-    rates = repetition_rates(docs, weights)
-    steps = materialize(rates.select("source", poisson_steps("rate").alias("steps_")), "copy-chances")
-    kept = [c for c in docs.columns if c.lower() != "copy"]
-    steps = steps.withColumnRenamed("source", "source_")
-    drawn = docs.join(steps, docs["source"].eqNullSafe(steps["source_"])).withColumn(
-        "draw_", F.expr(f"shiftrightunsigned(xxhash64(doc_id, text, {seed}), 11) * pow(2D, -53)"))
-    copies = drawn.select(*kept, "draw_", F.expr(
-        "explode(filter(sequence(0, size(steps_)), k -> k > 0 AND steps_[k - 1] <= draw_))").alias("copy"))
-    return (copies.withColumn("order_", F.xxhash64("draw_", "copy", F.lit(seed)))
-            .repartition("order_").sortWithinPartitions("order_").select(*kept, "copy"))
+    steps = repetition_rates(docs, weights).select("source", poisson_steps("rate").alias("steps"))
+    steps = materialize(steps, "copy-chances").withColumnRenamed("source", "name")
+    kept = [ident(c) for c in docs.columns if c.lower() != "copy"]
+    # The document's own columns travel as one, so that no name can clash with the ones added here.
+    packed = docs.select(F.struct(*kept).alias("doc"), F.expr(
+        f"shiftrightunsigned(xxhash64(doc_id, text, {seed}), 11) * pow(2D, -53)").alias("draw"))
+    copies = packed.join(steps, F.col("doc.source").eqNullSafe(F.col("name"))).select("doc", "draw", F.expr(
+        "explode(filter(sequence(0, size(steps)), k -> k > 0 AND steps[k - 1] <= draw))").alias("copy"))
+    return (copies.withColumn("order", F.xxhash64("draw", "copy", F.lit(seed)))
+            .repartition("order").sortWithinPartitions("order").select("doc.*", "copy"))

@@ -2,12 +2,13 @@
 
 Strings of one character class are read through a sliding window. The Shannon entropy of its
 characters is kept up to date from their counts as the window moves on. Stretches above the
-class's limit are reported unless an allow-list pattern explains them or a known form covers them.
+class's limit are reported unless an allow-list pattern explains them or known forms cover all of them.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from math import log2
 
@@ -58,6 +59,17 @@ def random_stretches(string: str, least_bits: float) -> list[tuple[int, int]]:
     return found
 
 
+def merged(spans) -> list[tuple[int, int]]:
+    """(start, end) of all ``spans`` in order, those that touch or overlap joined."""
+    out = []
+    for start, end, *_ in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], end)
+        else:
+            out.append((start, end))
+    return out
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then kind."""
     spans = []
@@ -65,19 +77,15 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         spans += [(*m.span(), "assign") for m in ASSIGNED.finditer(text) if len(m[1]) >= MIN_VALUE]
     spans += [(*m.span(), "access") for m in ACCESS_KEY.finditer(text)]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    known, stretches = sorted(spans), set()
+    known, stretches = merged(spans), []
     for strings, least_bits in CLASSES.values():
         for m in strings.finditer(text):
             if MIXED.match(m[0]) and not ALLOWED.search(m[0]):
-                stretches.update((m.start() + a, m.start() + b) for a, b in random_stretches(m[0], least_bits))
-    position, reach = 0, 0
-    for start, end in sorted(stretches):
-        while position < len(known) and known[position][0] < end:
-            reach = max(reach, known[position][1])
-            position += 1
-        if reach <= start:
+                stretches += [(m.start() + a, m.start() + b) for a, b in random_stretches(m[0], least_bits)]
+    for start, end in merged(stretches):
+        before = bisect_right(known, start, key=lambda k: k[0])
+        if not before or known[before - 1][1] < end:
             spans.append((start, end, "entropy"))
-            reach = end
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

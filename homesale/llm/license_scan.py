@@ -1,11 +1,11 @@
 """Find licence notices: fixed phrases, and an exact set-similarity join with notice templates.
 
-A block (a line or sentence) matches a template when it holds at least ``CONTAINMENT`` of the
+A block (a sentence or paragraph, over any line breaks in it) matches a template when it holds at least ``CONTAINMENT`` of the
 template's distinct words. The join finds every such pair without comparing all blocks with all
 templates. Template words are ordered from the rarest to the most frequent in the corpus; a
 matching block must hold one of the first few (prefix filter), must be long enough (length
 filter), and must still be able to reach the threshold from where the first common word stands
-(position filter). The survivors are counted exactly.
+in it, its words being in the same order (position filter). The survivors are counted exactly.
 
 Texts are read once. The work table keeps each document's few template words, and block word
 sets only where the document as a whole holds enough words of some template.
@@ -39,7 +39,7 @@ TEMPLATES = (
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 )
 CONTAINMENT = 0.85
-BLOCK_END = r"\n+|[.!?;]\s+"
+BLOCK_END = r"\n[^\p{L}\p{N}\n]*+\n|[.!?;]\s+"  # a line without letters and digits, or a sentence end
 
 
 def _template_words(text: str) -> list[str]:
@@ -82,13 +82,13 @@ def scan_words(docs: DataFrame, templates=TEMPLATES) -> DataFrame:
 
 
 def ordered_templates(spark: SparkSession, scanned: DataFrame, templates=TEMPLATES) -> DataFrame:
-    """Templates with their words ordered from rare to frequent over all documents."""
+    """Templates with their words and counts, ordered from rare to frequent over all documents."""
     rows = [(i, label, w, _need(words)) for i, (label, text) in enumerate(templates)
             for words in [_template_words(text)] for w in words]
     listed = spark.createDataFrame(rows, "template INT, label STRING, word STRING, need INT")
     return sqlframe.run(
-        "SELECT template, label, need, transform(sort_array(collect_list(struct("
-        "coalesce(n, 0L) AS n, word))), x -> x.word) AS words FROM {t} LEFT JOIN "
+        "SELECT template, label, need, sort_array(collect_list(struct("
+        "coalesce(n, 0L) AS n, word))) AS ranked FROM {t} LEFT JOIN "
         "(SELECT word, count(*) AS n FROM (SELECT explode(held) AS word FROM {s}) GROUP BY word) "
         "USING (word) GROUP BY template, label, need", t=listed, s=scanned)
 
@@ -97,13 +97,16 @@ def join_templates(scanned: DataFrame, templates: DataFrame) -> DataFrame:
     """Every (document, label) whose best block reaches the threshold, with that containment."""
     return sqlframe.run("""
         WITH prefixes AS (
-          SELECT template, label, need, words, posexplode(slice(words, 1, size(words) - need + 1))
-                 AS (place, word) FROM {t}),
-        blocks AS (SELECT doc_id, explode(blocks) AS block FROM {s}),
-        tokens AS (SELECT doc_id, block, explode(block) AS word FROM blocks)
+          SELECT label, need, words, explode(slice(words, 1, size(words) - need + 1)) AS word
+          FROM (SELECT label, need, transform(ranked, x -> x.word) AS words FROM {t})),
+        vocabulary AS (SELECT transform(array_sort(array_distinct(flatten(collect_list(ranked)))), x -> x.word)
+                       AS ordered FROM {t}),
+        blocks AS (SELECT doc_id, array_intersect(ordered, block) AS block
+                   FROM (SELECT doc_id, explode(blocks) AS block FROM {s}) CROSS JOIN vocabulary),
+        tokens AS (SELECT doc_id, block, posexplode(block) AS (place, word) FROM blocks)
         SELECT doc_id, label, max(size(array_intersect(words, block)) / size(words)) AS containment
         FROM tokens JOIN prefixes USING (word)
-        WHERE size(block) >= need AND size(words) - place >= need
+        WHERE size(block) - place >= need
           AND size(array_intersect(words, block)) >= need
         GROUP BY doc_id, label""", s=scanned, t=templates)
 

@@ -65,6 +65,17 @@ def test_license_notices(documents):
     assert all(got[r.doc_id].n_words == len(letter_words(r.text)) for r in docs.collect())
 
 
+def test_wrapped_license_notices(documents):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n{0}of this software and "
+           "associated documentation files (the \"Software\"), to deal\n{0}in the Software without restriction")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n{0}modification, are permitted "
+           "provided that the following conditions are met:\n")
+    texts = [f"Copyright (c) A\n{p}\n{p}{t.format(p)}" for t in (mit, bsd) for p in ("", " * ", "# ")]
+    texts.append(bsd.format("").replace("without\n", "without\n\n"))  # two paragraphs
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(documents(texts, odd=False)).collect()}
+    assert got == {i: ["mit"] if i < 3 else ["bsd"] if i < 6 else [] for i in range(7)}
+
+
 def test_benchmark_passages(spark, documents):
     item = prose(7, 40)
     items = [(1, item), (2, item), (3, "zebra quartz"), (4, None), (5, "..."), (6, prose(8, 10))]

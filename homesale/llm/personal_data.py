@@ -44,6 +44,24 @@ _IBAN = bind("regexp_replace(m, ' ', '')", "n",
              bind("concat(substr(n, 5), substr(n, 1, 4))", "n",
                   "aggregate(transform(sequence(1, length(n)), i -> ascii(substr(n, i, 1))), 0, "
                   "(r, c) -> IF(c >= 65, r * 100 + c - 55, r * 10 + c - 48) % 97) = 1"))
+# Characters of an account number, by the countries that use so many.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account(length: int, countries: str) -> str:
+    """Pattern of the countries' account numbers, in one piece or in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    last = f" [A-Z0-9]{{{rest}}}" if rest else ""
+    return (f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:[A-Z0-9]{{{length - 4}}}"
+            f"|(?: [A-Z0-9]{{4}}){{{groups}}}{last})")
+
+
 _LOCAL = "[A-Za-z0-9._%+-]"
 KINDS = (
     Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -55,8 +73,8 @@ KINDS = (
          f"luhn_check({_DIGITS})", "card|visa|credit|payment|karte|tarjeta|carte", 0.7),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "contains(t, '+')",
          f"length({_DIGITS}) BETWEEN 9 AND 15", "phone|call|tel|mobile|fax|anruf|llame|appel", 0.7),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}"
-                 r"|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
+    Kind("iban", r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:"
+         + "|".join(_account(*x) for x in IBAN_LENGTHS.items()) + ")(?![A-Za-z0-9])",
          "true", _IBAN, "iban|account|bank|konto|cuenta|compte", 0.8),
     Kind("identity", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "contains(t, '-')",
          "m NOT RLIKE '^(000|666|9)|-00-|-0000$'", "ssn|social|security|identity", 0.4, 0.5),

@@ -47,6 +47,16 @@ def test_personal_data(documents):
     assert not any(got[i] for i in range(5, 12))
 
 
+def test_account_numbers_end_where_their_country_says(documents):
+    # Published sample numbers, not real accounts.
+    numbers = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "SE45 5000 0000 0583 9825 7466",
+               "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "AT611904300234573201"]
+    texts = [f"IBAN {n} {after}" for n in numbers for after in ("BIC OPSKATWW", "2024", "EUR 5")]
+    found = personal_data.find_personal_data(documents(texts, odd=False)).collect()
+    assert {r.doc_id: [s.text for s in r.spans if s.kind == "iban"] for r in found} == {
+        i: [numbers[i // 3]] for i in range(len(texts))}
+
+
 def test_context_raises_the_score(documents):
     spans = personal_data.find_personal_data(documents(["call +49 30 12345678", "x +49 30 12345678"], odd=False))
     scores = {r.doc_id: r.spans[0].score for r in spans.collect()}

@@ -1,9 +1,10 @@
 """Heuristic quality rules and distribution checks for documents, on built-in functions only.
 
 A document first has to pass two counting rules (enough words, not mostly repeated three-word
-windows). Its character-class and common-word histograms are then compared with references of
-its likeliest language by Jensen-Shannon distance. References are means over every document of
-a language that passes the counting rules, so they follow the corpus. The text is read once:
+windows). Its character-class and common-word histograms are then compared with references by
+Jensen-Shannon distance. References are means over every document of a language that passes the
+counting rules, so they follow the corpus and exist for all its languages. A document is held
+against its own language and those with listed common words, and the nearest counts. The text is read once:
 the histograms are a few dozen numbers per document and are kept in a work table.
 """
 
@@ -16,7 +17,7 @@ from homesale.llm.textsql import BLANKS, bind, blank_words
 from homesale.operators import sqlframe
 from homesale.sources.sinks import materialize
 
-# Frequent function words of each language that has a reference.
+# Frequent function words. Documents of other languages are expected to hold few of them.
 COMMON_WORDS = {
     "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist"),
     "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it"),
@@ -100,26 +101,31 @@ def _distance(p: str, q: str) -> str:
 
 
 def language_references(profiles: DataFrame) -> DataFrame:
-    """Mean histograms of each known language over documents that pass the counting rules."""
+    """Mean histograms of each language over its documents that pass the counting rules."""
     means = {name: ", ".join(f"avg({name}[{i}])" for i in range(n)) for name, n in
              (("characters", len(CHARACTER_CLASSES) + 1), ("common", len(_LEXICON) + 1))}
-    languages = ", ".join(sql_literal(x) for x in COMMON_WORDS)
     return sqlframe.run(
         f"SELECT lang, array({means['characters']}) AS characters, array({means['common']}) AS common "
-        f"FROM {{p}} WHERE NOT base_failed AND lang IN ({languages}) GROUP BY lang", p=profiles)
+        f"FROM {{p}} WHERE NOT base_failed AND lang IS NOT NULL GROUP BY lang", p=profiles)
 
 
 def judge(profiles: DataFrame, references: DataFrame) -> DataFrame:
-    """Add each document's least distances to any language reference, and ``kept``.
+    """Add each document's least distances to the references it is held against, and ``kept``.
+
+    These are its own language's and those of ``COMMON_WORDS``; all of them if its language is
+    null. Where its language has no reference, the counting rules decide alone.
 
     The common-word distance counts only from ``MIN_WORDS_FOR_COMMON`` words on, since short
-    histograms are noise. Without any reference the counting rules decide alone.
+    histograms are noise.
     """
-    least = "array_min(transform(languages, r -> {}))"
+    listed = ", ".join(sql_literal(x) for x in COMMON_WORDS)
+    held_against = ("filter(languages, r -> lang IS NULL OR exists(languages, x -> x.lang = lang) "
+                    f"AND (r.lang = lang OR r.lang IN ({listed})))")
+    least = f"array_min(transform({held_against}, r -> {{}}))"
     measured = sqlframe.run(
         f"SELECT *, {least.format(_distance('characters', 'r.characters'))} AS character_distance, "
         f"{least.format(_distance('common', 'r.common'))} AS common_distance FROM {{p}} CROSS JOIN "
-        "(SELECT collect_list(struct(characters, common)) AS languages FROM {refs})",
+        "(SELECT collect_list(struct(lang, characters, common)) AS languages FROM {refs})",
         p=profiles, refs=references)
     return sqlframe.select(measured.drop("lang", "characters", "common", "languages"), [
         "*", f"NOT base_failed AND coalesce(character_distance <= {MAX_CHARACTER_DISTANCE}, true) "

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
 from texts import prose
 
 from homesale.llm import decontamination, license_scan, personal_data, quality_rules
@@ -32,6 +33,18 @@ def test_quality_counts(documents):
     assert {g["doc_id"]: g["kept"] for g in got}[0] is True
 
 
+def test_every_language_has_a_reference(documents):
+    letters = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстувщхыз")
+    texts = [prose(i, 150) for i in range(4)] + [prose(i, 150).translate(letters) for i in range(4)]
+    texts += [" ".join(f"q{w}" for w in prose(9, 150).split()), prose(5, 150).translate(letters).replace(" ", "$$$$ ")]
+    docs = documents(texts, odd=False).withColumn("lang", F.expr("IF(doc_id IN (4, 5, 6, 7, 9), 'ru', 'en')"))
+    profiles = quality_rules.profile(docs).cache()
+    references = quality_rules.language_references(profiles.filter("doc_id < 8"))
+    assert {r.doc_id for r in quality_rules.judge(profiles, references).filter("kept").collect()} == set(range(8))
+    unknown = quality_rules.judge(profiles, references.filter("lang = 'en'")).filter("kept").collect()
+    assert {r.doc_id for r in unknown} == {*range(8), 9}
+
+
 def test_personal_data(documents):
     # All numbers and addresses here are made up for the test.
     texts = ["Mail a.b@c.example.org, not a@b or x@y.z_q@r.s", "server 10.0.0.1 and 300.1.2.3.4",

@@ -43,18 +43,17 @@ _LEXICON = sorted({w for words in COMMON_WORDS.values() for w in words})
 def _covered_by_repeats(words: str) -> str:
     """Words inside three-word windows that occur twice or more in the array ``words``.
 
-    Each window is one number: the high 40 bits of its hash, then its place in the text. Once
-    sorted, equal windows are neighbours.
+    Each window is its hash and its place in the text. Once sorted, equal windows are neighbours.
     """
     windows = (f"sort_array(transform(slice({words}, 1, greatest(size({words}) - 2, 0)), (a, i) -> "
-               f"(xxhash64(a, get({words}, i + 1), get({words}, i + 2)) & -16777216L) | i))")
-    same = "shiftrightunsigned(x ^ get(win, j {} 1), 24) = 0"
+               f"struct(xxhash64(a, get({words}, i + 1), get({words}, i + 2)) AS hash, i AS place)))")
+    same = "x.hash = get(win, j {} 1).hash"
     starts = (f"sort_array(transform(filter(win, (x, j) -> {same.format('+')} OR {same.format('-')}), "
-              "x -> x & 16777215))")
+              "x -> x.place))")
     covered = ("aggregate(transform(starts, (s, j) -> least(3L, coalesce(get(starts, j + 1) - s, 3L))), "
                "0L, (total, n) -> total + n)")
-    return bind(windows, "win", f"IF(exists(sequence(0, size(win)), j -> shiftrightunsigned("
-                "get(win, j) ^ get(win, j + 1), 24) = 0), " + bind(starts, "starts", covered) + ", 0L)")
+    return bind(windows, "win", f"IF(exists(sequence(0, size(win)), j -> get(win, j).hash = "
+                "get(win, j + 1).hash), " + bind(starts, "starts", covered) + ", 0L)")
 
 
 def profile(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

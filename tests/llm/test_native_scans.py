@@ -33,6 +33,12 @@ def test_quality_counts(documents):
     assert {g["doc_id"]: g["kept"] for g in got}[0] is True
 
 
+def test_windows_with_nearly_equal_hashes_are_no_repeats(documents):
+    # The hashes of "3037601 x y" and "5340590 x y" agree in their high 40 bits.
+    docs = documents(["3037601 x y 5340590 x y", "3037601 x y 3037601 x y"], odd=False)
+    assert {r.doc_id: r.n_repeat_words for r in quality_rules.profile(docs).collect()} == {0: 0, 1: 6}
+
+
 def test_every_language_has_a_reference(documents):
     letters = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстувщхыз")
     texts = [prose(i, 150) for i in range(4)] + [prose(i, 150).translate(letters) for i in range(4)]

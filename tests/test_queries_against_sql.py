@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_as_sql
+from sql_compare import assert_same_as_sql
 from homesale.operators.rates import RateCoverageError
 from homesale.plans import chain, cleaning, features, homes, ingest, outliers, profiling, rates
 from homesale.streaming import ingest as streaming

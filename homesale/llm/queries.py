@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesale.llm import (decontamination, license_scan, main_text, mixing,
-                          ngram_model, personal_data, quality_ranking, quality_rules, secret_scan, simhash)
+from homesale.llm import (conversation_repair, decontamination, lexical_search, license_scan, line_dedup, main_text,
+                          mixing, ngram_model, personal_data, quality_ranking, quality_rules, secret_scan, simhash)
 from homesale.operators import sqlframe
 
 
@@ -109,3 +109,28 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page as plain text."""
     return sqlframe.select(main_text.extract(_table(spark, folder, "pages")), [
         "page_id", "url", "text", "CAST(length(text) AS BIGINT) AS n_chars"])
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document other documents have too, and the digest of the rest."""
+    return sqlframe.select(line_dedup.drop_shared_lines(_table(spark, folder, "documents")), [
+        "doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256"])
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item, best first."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired turns for each ``conv_id`` of ``conversations``.
+
+    A conversation without any row in ``turns`` needs no repair: its counts are 0, its texts empty.
+    """
+    repairs, repaired = conversation_repair.repair(turns)
+    counts = ", ".join(f"coalesce({c}, 0L) AS {c}" for c in ("gaps", *conversation_repair.FAULTS, "illegal", "cost"))
+    return sqlframe.run(f"""
+        SELECT c.conv_id, {counts}, coalesce(audit, '') AS audit, coalesce(sha256, sha2('', 256)) AS repaired_sha256
+        FROM (SELECT DISTINCT conv_id FROM {{c}}) c LEFT JOIN {{r}} r ON c.conv_id <=> r.conv_id
+        LEFT JOIN {{d}} d ON c.conv_id <=> d.conv_id""",
+                        c=conversations, r=repairs, d=conversation_repair.text_digests(repaired))

@@ -7,8 +7,8 @@
 
 ``input_folder`` holds ``monthly_files``, ``sold_rows``, ``listing_rows``, ``weekly_rates`` and
 ``district_areas`` as Parquet, or, with ``--rates`` and ``--districts``, the monthly CSV files. Each job writes its tables and reports under ``output_folder``
-and prints the written paths as JSON. Stage tables shared by several steps are written under
-the folder named by ``spark.checkpoint.dir``, which must be shared storage on a cluster.
+and prints the written paths as JSON. Tables that only the job itself reads are written under the
+folder named by ``spark.checkpoint.dir``, which must be shared storage on a cluster, and removed at its end.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import json
 
 from homesale.plans import chain, cleaning, features, ingest, outliers, profiling, rates
 from homesale.plans.context import MarketData
-from homesale.session import build_session
+from homesale.session import build_session, passing_work_files
 
 JOBS = {
     "ingest": ingest.ingest_job,
@@ -44,9 +44,10 @@ def main(argv=None) -> None:
     if bool(args.rates) != bool(args.districts):
         parser.error("--rates and --districts go together")
     spark = build_session(args.master)
-    data = (MarketData.from_files(spark, args.input_folder, args.rates, args.districts) if args.rates
-            else MarketData.from_parquet(spark, args.input_folder))
-    written = JOBS[args.job](data, args.output_folder, args.format)
+    with passing_work_files(spark):
+        data = (MarketData.from_files(spark, args.input_folder, args.rates, args.districts) if args.rates
+                else MarketData.from_parquet(spark, args.input_folder))
+        written = JOBS[args.job](data, args.output_folder, args.format)
     print(json.dumps(written, indent=2, default=str))
 
 

@@ -124,14 +124,6 @@ def add_flags(df: DataFrame) -> DataFrame:
     return sqlframe.with_columns(df, {**timeline_flag_sql(), **coordinate_flag_sql()})
 
 
-def add_timeline_flags(df: DataFrame) -> DataFrame:
-    return sqlframe.with_columns(df, timeline_flag_sql())
-
-
-def add_coordinate_flags(df: DataFrame) -> DataFrame:
-    return sqlframe.with_columns(df, coordinate_flag_sql())
-
-
 def drop_invalid_numeric(df: DataFrame, rules=INVALID_NUMERIC_RULES) -> DataFrame:
     """Remove rows that break any validity rule; rows with null values are kept."""
     return df.where(f"NOT {any_rule_sql(rules)}")

@@ -1,17 +1,17 @@
 """Point-in-polygon assignment of sale locations to school districts.
 
 Spark has no containment join, and a bare containment test between every point and every
-polygon is a nested loop. Here polygons become boundary edges, edges are indexed by horizontal
-band, and a point meets only the edges of its own band:
+polygon is a nested loop. Here polygons are laid over a grid, and a point meets only the parts of
+its own cell:
 
 1. ``polygon_edges``: every ring of every part (holes included) becomes its edges.
-2. ``band_index``: each edge is copied to the bands ``floor(y / h)`` it touches and edges are
-   grouped per (part, band) with the band's x-range. The index is as large as the polygon
-   layer, not the sales.
-3. ``point_in_polygon_pairs``: distinct points join the index on their band (an equi-join) and
-   a ray-casting test counts edge crossings: a point is strictly inside a part when its
-   ray crosses an odd number of the part's edges and it lies on none of them. Even-odd counting
-   handles holes and self-crossing rings.
+2. ``cell_index``: one row for each part and cell that it covers or borders on. Cells that no edge
+   touches lie wholly inside and need no edges. The others carry those edges of their row of
+   cells that a ray to the right can meet. The index is as large as the polygon layer, not the sales.
+3. ``point_in_polygon_pairs``: distinct points join the index on their cell (an equi-join), so the
+   points of a crowded region spread over many keys. In cells with edges, a ray-casting test counts
+   crossings: a point is strictly inside a part when its ray crosses an odd number of the part's
+   edges and it lies on none of them. Even-odd counting handles holes and self-crossing rings.
 4. ``assign_district``: a gate rejects points inside differently named districts, one name is
    kept per point and joined back to the rows on the coordinates, so rows are never multiplied.
 """
@@ -23,20 +23,25 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homesale.operators import sqlframe
 from homesale.operators.quality import usable_point
 
 UNIFIED = "Unified"
 EARTH_RADIUS_M = 6378137.0
 SUPPORTED_CRS = ("EPSG:4326", "EPSG:3857")
 
-# Number of horizontal bands over the layer's height.
-DEFAULT_BANDS = 512
+# About how many rows of cells lie over the layer's height.
+DEFAULT_ROWS = 512
 
 
 class AmbiguousDistrictError(ValueError):
     """Raised when a location lies inside districts of two different names."""
 
 
+class RowCountChangedError(RuntimeError):
+    """Raised when the district join changed the number of rows."""
+
+
 def select_unified(districts: DataFrame, district_type: str = UNIFIED) -> DataFrame:
     """Features of exactly the given type (case counts) with a name and a parsed geometry."""
     return districts.where((F.col("DistrictType") == district_type)
@@ -65,31 +70,15 @@ def polygon_edges(polygons: DataFrame, extra=("DistrictName",)) -> DataFrame:
                         F.col("ring").cast("bigint"), "seq", "x1", "y1", "x2", "y2")
 
 
-def band_height(edges: DataFrame, bands: int = DEFAULT_BANDS) -> float:
-    """Band height giving about ``bands`` bands over the layer's height (one tiny aggregate)."""
-    row = edges.agg(F.min(F.least("y1", "y2")).alias("lo"),
-                    F.max(F.greatest("y1", "y2")).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return 1.0
-    span = float(row["hi"] - row["lo"])
-    return span / bands if span > 0 else 1.0
-
-
-def band_index(edges: DataFrame, height: float, extra=("DistrictName",)) -> DataFrame:
-    """Edges grouped per (part of a feature, band) with the group's x-range.
+def cell_size(edges: DataFrame, rows: int = DEFAULT_ROWS) -> float:
+    """Side of square cells that make about ``rows`` rows over the layer's height (one tiny aggregate).
 
-    An edge is copied to every band its y-range touches, so a horizontal ray at height y meets
-    only edges stored under band ``floor(y / height)``.
+    It is a power of two, so that the borders of cells are exact numbers.
     """
-    h = F.lit(float(height))
-    lo = F.floor(F.least("y1", "y2") / h)
-    hi = F.floor(F.greatest("y1", "y2") / h)
-    banded = edges.select("feature_id", *extra, "part", "x1", "y1", "x2", "y2",
-                          F.explode(F.sequence(lo, hi)).alias("band"))
-    return banded.groupBy("feature_id", *extra, "part", "band").agg(
-        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
-        F.min(F.least("x1", "x2")).alias("xmin"),
-        F.max(F.greatest("x1", "x2")).alias("xmax"))
+    row = edges.agg(F.min(F.least("y1", "y2")).alias("lo"),
+                    F.max(F.greatest("y1", "y2")).alias("hi")).first()
+    span = float(row["hi"] - row["lo"]) if row and row["lo"] is not None else 0.0
+    return 2.0 ** round(math.log2(span / rows)) if span > 0 else 1.0
 
 
 # Ray casting to +x: an edge is crossed when it straddles the point's height (half-open, so a
@@ -104,6 +93,31 @@ _ON_EDGE = (f"exists(edges, e -> {_CROSS} = 0 "
 STRICTLY_INSIDE = f"(({_CROSSINGS}) % 2 = 1) AND NOT ({_ON_EDGE})"
 
 
+def cell_index(edges: DataFrame, size: float, extra=("DistrictName",)) -> DataFrame:
+    """(part of a feature, row, col, edges): the cells that each part covers or borders on.
+
+    ``edges`` is null for cells wholly inside the part; parts have no row for cells outside.
+    """
+    part = ", ".join(("feature_id", *extra, "part"))
+    # Where an edge enters and leaves a row of cells, as a share of its length.
+    share = f"greatest(0D, least(1D, (({{}}) * {size}D - e.y1) / (e.y2 - e.y1)))"
+    at = [f"IF(e.y1 = e.y2, e.{x}, e.x1 + (e.x2 - e.x1) * {share.format(y)}) / {size}D"
+          for x, y in (("x1", "row"), ("x2", "row + 1"))]
+    touched = (f"array_distinct(flatten(transform(edges, e -> sequence(floor(least({at[0]}, {at[1]}) - 1e-6), "
+               f"floor(greatest({at[0]}, {at[1]}) + 1e-6)))))")
+    rows = sqlframe.run(f"""
+        SELECT {part}, row, collect_list(struct(x1, y1, x2, y2)) AS edges FROM (
+          SELECT *, explode(sequence(floor(least(y1, y2) / {size}D), floor(greatest(y1, y2) / {size}D))) AS row FROM {{e}})
+        GROUP BY {part}, row""", e=edges)
+    # A cell without edges lies inside if its middle does.
+    return sqlframe.run(f"""
+        SELECT {part}, row, col, IF(bordering, filter(edges, e -> greatest(e.x1, e.x2) >= col * {size}D), NULL) AS edges
+        FROM (SELECT *, array_contains(touched, col) AS bordering, (col + 0.5D) * {size}D AS x, (row + 0.5D) * {size}D AS y
+              FROM (SELECT *, explode(sequence(array_min(touched), array_max(touched))) AS col
+                    FROM (SELECT *, {touched} AS touched FROM {{r}})))
+        WHERE bordering OR {_CROSSINGS} % 2 = 1""", r=rows)
+
+
 def project_points(points: DataFrame, crs: str, lon: str = "Longitude", lat: str = "Latitude"
                    ) -> DataFrame:
     """Add ``x, y``: the point in the polygon layer's CRS (EPSG:4326 or EPSG:3857)."""
@@ -125,19 +139,18 @@ def layer_crs(districts: DataFrame) -> str:
     return values[0]
 
 
-def point_in_polygon_pairs(points: DataFrame, index: DataFrame, height: float,
+def point_in_polygon_pairs(points: DataFrame, index: DataFrame, size: float,
                            extra=("DistrictName",)) -> DataFrame:
     """Each (point, feature) with the point strictly inside the feature.
 
     ``points`` has ``x, y`` in the layer's CRS plus any key columns; ``index`` comes from
-    :func:`band_index`.
+    :func:`cell_index`.
     A feature of several parts contains the points that any one part contains.
     """
-    keyed = points.withColumn("band", F.floor(F.col("y") / F.lit(float(height))))
-    joined = keyed.join(index, "band").where(F.col("x").between(F.col("xmin"), F.col("xmax")))
-    point_cols = [c for c in points.columns]
-    return (joined.where(F.expr(STRICTLY_INSIDE))
-            .select(*point_cols, "feature_id", *extra).distinct())
+    keyed = points.withColumns({"row": F.floor(F.col("y") / F.lit(size)), "col": F.floor(F.col("x") / F.lit(size))})
+    joined = keyed.join(index, ["row", "col"])
+    return (joined.where(f"edges IS NULL OR ({STRICTLY_INSIDE})")
+            .select(*points.columns, "feature_id", *extra).distinct())
 
 
 def usable_locations(rows: DataFrame, lon: str = "Longitude", lat: str = "Latitude") -> DataFrame:
@@ -145,7 +158,7 @@ def usable_locations(rows: DataFrame, lon: str = "Longitude", lat: str = "Latitu
     return rows.where(usable_point(lat, lon)).select(lon, lat).distinct()
 
 
-def district_pairs(rows: DataFrame, districts: DataFrame, bands: int = DEFAULT_BANDS
+def district_pairs(rows: DataFrame, districts: DataFrame, rows_of_cells: int = DEFAULT_ROWS
                    ) -> DataFrame:
     """Each distinct usable location with every Unified feature strictly containing it.
 
@@ -154,10 +167,10 @@ def district_pairs(rows: DataFrame, districts: DataFrame, bands: int = DEFAULT_B
     """
     crs = layer_crs(districts)
     edges = polygon_edges(select_unified(districts))
-    height = band_height(edges, bands)
-    index = band_index(edges, height)
+    size = cell_size(edges, rows_of_cells)
+    index = cell_index(edges, size)
     points = project_points(usable_locations(rows), crs)
-    pairs = point_in_polygon_pairs(points, index, height)
+    pairs = point_in_polygon_pairs(points, index, size)
     return pairs.select("Longitude", "Latitude", "feature_id", "DistrictName")
 
 

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesale.operators import features, filters, outliers, quality, rates, spatial
+from homesale.session import fresh_work_dir
 from homesale.sources import districts as district_source
 from homesale.sources import csv_files, extracts
 from homesale.sources.rates import parse_weekly_rates
-from homesale.sources.sinks import materialize
+from homesale.sources.sinks import read_table, write_table
 
 # Columns, with their types, that the cleaning and feature stages start from.
 CLEANING_INPUT = dict.fromkeys(quality.DATE_COLUMNS + quality.NUMERIC_COLUMNS, "string")
@@ -45,6 +46,7 @@ class MarketData:
         self.district_areas_raw = district_areas
         self.months = months or extracts.month_range()
         self.persist = persist
+        self._places: dict[str, tuple[str, str]] = {}  # folder and format of stage tables
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, sold_columns=None, **kwargs) -> "MarketData":
@@ -68,11 +70,26 @@ class MarketData:
         return cls(spark, csv_files.read_monthly_folder(spark, folder), csv_files.read_rate_file(spark, rate_file),
                    district_source.read_geojson_features(spark, district_file), **kwargs)
 
-    def _keep(self, df: DataFrame, purpose: str = "stage") -> DataFrame:
-        """Materialise a stage table that several jobs read (see the module docstring)."""
+    def publish_stage(self, name: str, path: str, fmt: str) -> str:
+        """Write a stage table, such as ``enriched``, as output; return the folder of its files.
+
+        If the stage isn't built yet, its only copy is written there. Formats that don't keep the
+        types, and stages that were built before, need a copy.
+        """
+        if name in self.__dict__ or fmt == "csv" or not self.persist:
+            return write_table(getattr(self, name), path, fmt)
+        self._places[name] = path, fmt
+        getattr(self, name)
+        return self._places[name][0]
+
+    def _keep(self, df: DataFrame, name: str, check=None) -> DataFrame:
+        """Write a stage table that several jobs read (see the module docstring)."""
         if not self.persist:
             return df
-        return materialize(df, purpose)
+        path, fmt = self._places.get(name) or (fresh_work_dir(self.spark, name), "parquet")
+        written = write_table(df, path, fmt, check=check)
+        self._places[name] = written, fmt
+        return read_table(self.spark, written, fmt)
 
     # Ingest -------------------------------------------------------------------------------
 
@@ -152,7 +169,12 @@ class MarketData:
         """Cleaned sales with market metrics and the containing Unified district's name."""
         base = filters.check_stage_input("feature", self.cleaned, FEATURE_INPUT)
         with_metrics = features.add_market_metrics(base)
-        return self._keep(spatial.assign_district(with_metrics, self.district_pairs), "enriched")
+        return self._keep(spatial.assign_district(with_metrics, self.district_pairs), "enriched", self._check_rows)
+
+    def _check_rows(self, enriched: DataFrame) -> None:
+        before, after = self.count_rows(self.cleaned), self.count_rows(enriched)
+        if before != after:
+            raise spatial.RowCountChangedError(f"the district join changed the row count: {before} -> {after}")
 
     # Outliers -----------------------------------------------------------------------------
 
@@ -186,8 +208,5 @@ class MarketData:
     def profile_residential(self) -> DataFrame:
         return filters.residential_normalized(self.profile_lines)
 
-    def all_sold_lines(self) -> DataFrame:
-        return self.extract.sold_lines
-
     def count_rows(self, df: DataFrame) -> int:
         return df.select(F.lit(1)).count()

@@ -17,7 +17,7 @@ from homesale.plans import sqltext as q
 from homesale.plans.context import REPORT_COLUMNS, MarketData
 from homesale.session import fresh_work_dir
 from homesale.sources import extracts
-from homesale.sources.sinks import read_table, write_report, write_table
+from homesale.sources.sinks import read_table, write_report
 
 # The largest county comes first in the written report.
 COUNTY_ORDER = ("sold_records DESC", "CountyOrParish NULLS LAST")
@@ -31,19 +31,6 @@ def exact_mean(column: str) -> F.Column:
     return F.avg(F.col(column).cast("decimal(20,8)")).cast("double")
 
 
-class RowCountChangedError(RuntimeError):
-    """Raised when the district join changed the number of rows."""
-
-
-def checked_enriched(data: MarketData) -> DataFrame:
-    """The enriched table, after checking that the district join kept every row once."""
-    before = data.count_rows(data.cleaned)
-    after = data.count_rows(data.enriched)
-    if before != after:
-        raise RowCountChangedError(f"the district join changed the row count: {before} -> {after}")
-    return data.enriched
-
-
 def feature_reports(data: MarketData) -> dict[str, DataFrame]:
     enriched = data.enriched
     return {
@@ -56,8 +43,7 @@ def feature_reports(data: MarketData) -> dict[str, DataFrame]:
 
 def feature_job(data: MarketData, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Write the enriched table, the sample and the three feature reports."""
-    out = {"enriched": write_table(checked_enriched(data), os.path.join(out_dir, "sold_enriched"),
-                                   fmt)}
+    out = {"enriched": data.publish_stage("enriched", os.path.join(out_dir, "sold_enriched"), fmt)}
     for name, df in feature_reports(data).items():
         order = COUNTY_ORDER if name == "county_segment_summary" else ()
         out[name] = write_report(df, os.path.join(out_dir, name), order_by=order)
@@ -103,7 +89,7 @@ def ambiguous_district_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_unified_district(spark: SparkSession, folder: str) -> DataFrame:
-    enriched = checked_enriched(_data(spark, folder))
+    enriched = _data(spark, folder).enriched
     return enriched.select("line_id", "Longitude", "Latitude", "DistrictName")
 
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from homesale.sources.storage import remove_folder
+
 # Settings that suit these jobs on any cluster size: adaptive execution re-plans joins and
 # partition counts at run time and splits skewed shuffle partitions.
 RECOMMENDED_CONF = {
@@ -59,7 +63,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_removed_later: list[list[str]] = []
+
+
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run's files."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
+    path = os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    for folders in _removed_later[-1:]:
+        folders.append(path)
+    return path
+
+
+@contextmanager
+def passing_work_files(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that were made inside the ``with`` block when it ends.
+
+    Tables read from them are of no use afterwards, so a job has to write its results before.
+    """
+    _removed_later.append([])
+    try:
+        yield
+    finally:
+        for path in _removed_later.pop():
+            remove_folder(spark, path)

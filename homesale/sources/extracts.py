@@ -113,9 +113,11 @@ def aligned_columns(chosen: DataFrame, candidates: tuple[str, ...]) -> list[str]
 
 def read_chosen_lines(tables: ExtractTables, dataset: str, months: list[str] | None = None,
                       fallback: bool | None = None, keep_missing_tokens: bool = False,
-                      with_file: bool = False) -> DataFrame:
+                      with_file: bool = False, with_source: bool = False) -> DataFrame:
     """Lines of the chosen file of each month, aligned by column name.
 
+    ``with_file`` adds the file's month and variant, ``with_source`` its name.
+
     A column absent from a line's file header (after the filled-file trim) is null on that line;
     missing-value markers become null unless ``keep_missing_tokens``. The chosen-file list has
     at most one file per month, so it is broadcast to the line scan: no shuffle.
@@ -134,6 +136,8 @@ def read_chosen_lines(tables: ExtractTables, dataset: str, months: list[str] | N
                      f"THEN {value} END AS STRING) AS {ident(c)}")
     if with_file:
         items += ["f.file_month", "f.variant"]
+    if with_source:
+        items.append("l.source_file")
     return sqlframe.run(f"""
         SELECT /*+ BROADCAST(f) */ {', '.join(items)}
         FROM {{lines}} l JOIN {{chosen}} f ON l.source_file = f.file_name""",

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homesale.operators import sqlframe
+from homesale.sources import editions
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> str:
-    """Write a dataset, replacing earlier output at ``path``; tables stay split across files."""
-    writer = df.write.mode("overwrite")
+def write_files(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
+    """Write a dataset into a new folder."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -20,7 +22,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
                   .option("ignoreTrailingWhiteSpace", False)
                   .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
     writer.format(fmt).save(path)
-    return path
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None,
+                check: Callable[[DataFrame], None] | None = None) -> str:
+    """Write a dataset and publish it at ``path``; return the folder that holds its files.
+
+    ``read_table`` finds an earlier edition at ``path`` until the new one is complete, also if the
+    write breaks off or ``check``, which is given the written table, raises.
+    """
+    part = editions.new_part(path)
+    write_files(df, part, fmt, partition_by)
+    if check:
+        check(read_table(df.sparkSession, part, fmt))
+    editions.publish(df.sparkSession, path, editions.Edition((part,)))
+    return part
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "csv", order_by: Sequence[str] = ()) -> str:
@@ -34,10 +50,13 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", order_by: Sequence[
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The present edition of a published table, or the files of the folder ``path``."""
+    edition = editions.present(spark, path)
+    paths = [os.path.join(path, p) for p in edition.parts] if edition else [path]
     if fmt == "csv":
         return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    return spark.read.format(fmt).load(path)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(paths))
+    return spark.read.format(fmt).load(paths)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

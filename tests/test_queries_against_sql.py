@@ -38,6 +38,7 @@ CASES = [
     (rates.rate_join_coverage, rates.RATE_JOIN_COVERAGE_SQL),
     (rates.unmatched_rate_months, rates.UNMATCHED_RATE_MONTHS_SQL),
     (rates.rate_gate_refusals, rates.RATE_GATE_REFUSALS_SQL),
+    (rates.published_rate_tables, rates.PUBLISHED_RATE_TABLES_SQL),
     (rates.month_key_of_close, rates.MONTH_KEY_SQL),
     (rates.monthly_listing_volume_with_rate, rates.MONTHLY_LISTING_VOLUME_WITH_RATE_SQL),
     (rates.monthly_rate_price_trend, rates.MONTHLY_RATE_PRICE_TREND_SQL),

@@ -4,6 +4,9 @@ points on boundaries."""
 from __future__ import annotations
 
 import json
+import math
+import random
+from collections import Counter
 
 import pytest
 
@@ -57,8 +60,8 @@ def _expected():
     return pairs
 
 
-@pytest.mark.parametrize("bands", [1, 7, 64])
-def test_pairs_match_brute_force(spark, bands):
+@pytest.mark.parametrize("rows_of_cells", [1, 7, 64])
+def test_pairs_match_brute_force(spark, rows_of_cells):
     areas = spark.createDataFrame(
         [(fid, name, kind, "EPSG:4326", json.dumps(g) if g else None)
          for fid, name, kind, g in FEATURES],
@@ -70,12 +73,12 @@ def test_pairs_match_brute_force(spark, bands):
                            "TRY_CAST(Latitude AS DOUBLE) AS Latitude")
     districts = parse_district_areas(areas)
     edges = spatial.polygon_edges(spatial.select_unified(districts))
-    height = spatial.band_height(edges, bands)
-    index = spatial.band_index(edges, height)
+    size = spatial.cell_size(edges, rows_of_cells)
+    index = spatial.cell_index(edges, size)
     points = spatial.project_points(rows.where("Longitude IS NOT NULL AND Latitude IS NOT NULL")
                                     .distinct(), "EPSG:4326")
     got = {(r["Longitude"], r["Latitude"], r["feature_id"], r["DistrictName"])
-           for r in spatial.point_in_polygon_pairs(points, index, height).collect()}
+           for r in spatial.point_in_polygon_pairs(points, index, size).collect()}
     assert got == _expected()
 
 
@@ -100,3 +103,21 @@ def test_assign_district_keeps_every_row(spark):
     got = sorted(tuple(r) for r in spatial.assign_district(rows, pairs).collect())
     assert got == [(1, 37.0, -120.0, "A"), (2, 37.0, -120.0, "A"), (3, None, -120.0, None),
                    (4, 0.0, 0.0, None)]
+
+
+def test_crowded_region_spreads_over_many_cells(spark):
+    # A made-up star with slanted edges; nine tenths of the points lie in one small corner of it.
+    star = [[math.cos(a * math.pi / 5) * (10 - 6 * (a % 2)), math.sin(a * math.pi / 5) * (10 - 6 * (a % 2))] for a in range(10)]
+    star.append(star[0])
+    areas = spark.createDataFrame([(1, "Star", "Unified", "EPSG:4326", json.dumps({"type": "Polygon", "coordinates": [star]}))],
+                                  "feature_id bigint, DistrictName string, DistrictType string, crs string, geometry string")
+    rng = random.Random(3)
+    places = [(rng.uniform(0, 1.5), rng.uniform(0, 0.2)) for _ in range(1800)] + [
+        (rng.uniform(-10, 10), rng.uniform(-10, 10)) for _ in range(200)]
+    edges = spatial.polygon_edges(spatial.select_unified(parse_district_areas(areas)))
+    size = spatial.cell_size(edges)
+    index = spatial.cell_index(edges, size).cache()
+    found = spatial.point_in_polygon_pairs(spark.createDataFrame(places, "x double, y double"), index, size)
+    assert {(r.x, r.y) for r in found.collect()} == {p for p in places if _inside(*p, [star])}
+    cells = Counter((x // size, y // size) for x, y in places)
+    assert max(cells.values()) < 100 and index.filter("edges IS NULL").count() > 0.9 * index.count()

@@ -65,6 +65,8 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``items`` lists the ids of the items found, sorted as strings. A null text has no words and a
     null item is ignored. Repeated document rows each get a row; items that repeat an id count once.
+    Words of an item without an id count as hit, but it can't be listed. An empty table of documents gives
+    an empty result, without items nothing is hit, and other columns are ignored.
     """
     known = materialize(benchmark_fingerprints(items), "benchmark-fingerprints")
     short = sorted(r[0] for r in known.filter(f"size < {SPAN}").select("size").distinct().collect())
@@ -75,7 +77,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     marks = sqlframe.select(texts, [
         "row", "doc_id", "inline(" + bind(letter_words("t"), "w", f"concat(array({total}), {listed})") + ")"])
     hits = sqlframe.run("""
-        SELECT row, doc_id, IF(d.place < 0, d.size, 0) AS n_words, item_id, d.size AS size,
+        SELECT row, doc_id, IF(d.place < 0, d.size, 0) AS n_words, item_id, b.hash IS NOT NULL AS matched, d.size AS size,
                transform(filter(sequence(0, size(d.spans) - 1), k -> array_contains(b.spans, d.spans[k])),
                          k -> d.place + k) AS starts
         FROM {d} d LEFT JOIN {b} b ON d.hash = b.hash AND d.size = b.size
@@ -83,8 +85,8 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = sqlframe.run("""
         SELECT row, first(doc_id) AS doc_id, CAST(max(n_words) AS BIGINT) AS n_words,
                sort_array(collect_set(CAST(item_id AS STRING))) AS items,
-               sort_array(array_distinct(flatten(collect_list(IF(item_id IS NULL, NULL,
-                 transform(starts, s -> struct(s AS at, s + size AS end))))))) AS runs
+               sort_array(array_distinct(flatten(collect_list(IF(matched,
+                 transform(starts, s -> struct(s AS at, s + size AS end)), NULL))))) AS runs
         FROM {h} GROUP BY row""", h=hits)
     covered = ("aggregate(runs, named_struct('to', 0, 'n', 0), (a, r) -> named_struct('to', "
                "greatest(a.to, r.end), 'n', a.n + greatest(0, r.end - greatest(a.to, r.at))), a -> a.n)")

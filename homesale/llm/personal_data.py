@@ -79,21 +79,30 @@ KINDS = (
     Kind("identity", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "contains(t, '-')",
          "m NOT RLIKE '^(000|666|9)|-00-|-0000$'", "ssn|social|security|identity", 0.4, 0.5),
 )
+BLOCK = 100  # numbers that are added up in one array
 _SPAN = "STRUCT<start: INT, rank: INT, end: INT, kind: STRING, text: STRING, score: DOUBLE>"
 
 
+def _running_sums(numbers: str) -> str:
+    """Running sums of an array, in blocks, since every number that is appended copies the array before it."""
+    sums = ("aggregate({}, CAST(array() AS ARRAY<INT>), "
+            "(a, n) -> array_append(a, coalesce(get(a, size(a) - 1), 0) + n))")
+    blocks = f"transform(sequence(0, (size(steps) - 1) DIV {BLOCK}), k -> {sums.format(f'slice(steps, k * {BLOCK} + 1, {BLOCK})')})"
+    shifted = "flatten(transform(blocks, (b, k) -> IF(k = 0, b, transform(b, x -> x + totals[k - 1]))))"
+    return bind(numbers, "steps", bind(blocks, "blocks", bind(
+        sums.format("transform(blocks, b -> element_at(b, -1))"), "totals", shifted)))
+
+
 def _spans(rank: int, kind: Kind) -> str:
     """Spans of one kind in ``t``: lengths of matches and of the gaps between them give places."""
     pattern = sql_literal(kind.pattern)
     none = f"CAST(array() AS ARRAY<{_SPAN}>)"
     steps = "transform(found, (m, i) -> length(gaps[i]) + IF(i = 0, 0, length(get(found, i - 1))))"
-    starts = (f"aggregate({steps}, CAST(array() AS ARRAY<INT>), "
-              "(a, n) -> array_append(a, coalesce(get(a, size(a) - 1), 0) + n))")
     near = f"lower(concat(right(gaps[i], {CONTEXT_CHARS}), ' ', left(gaps[i + 1], {CONTEXT_CHARS})))"
     score = f"{kind.score}D + IF({near} RLIKE '{kind.context}', {CONTEXT_BONUS}D, 0D)"
     span = (f"named_struct('start', starts[i], 'rank', {rank}, 'end', starts[i] + length(m), "
             f"'kind', IF({kind.valid}, '{kind.name}', ''), 'text', m, 'score', {score})")
-    placed = bind(starts, "starts", f"filter(transform(found, (m, i) -> {span}), "
+    placed = bind(_running_sums(steps), "starts", f"filter(transform(found, (m, i) -> {span}), "
                                     f"s -> s.kind <> '' AND s.score >= {kind.least})")
     return (f"IF({kind.present}, " + bind(
         f"regexp_extract_all(t, {pattern}, 0)", "found",

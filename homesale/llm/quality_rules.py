@@ -3,9 +3,10 @@
 A document first has to pass two counting rules (enough words, not mostly repeated three-word
 windows). Its character-class and common-word histograms are then compared with references by
 Jensen-Shannon distance. References are means over every document of a language that passes the
-counting rules, so they follow the corpus and exist for all its languages. A document is held
-against its own language and those with listed common words, and the nearest counts. The text is read once:
-the histograms are a few dozen numbers per document and are kept in a work table.
+counting rules, so they follow the corpus and exist for all its languages with enough documents. A document
+is held against its own language and those with listed common words, and the nearest counts. Where its
+language has no reference, only what all scripts share is compared. The text is read once: the
+histograms are a few dozen numbers per document and are kept in a work table.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ CHARACTER_CLASSES = {
     "digits": r"[^0-9]+",
 }
 MIN_WORDS = 50
+MIN_REFERENCE_DOCUMENTS = 20  # fewer could be junk that would then be its own measure
 MAX_REPEATED_PERCENT = 50
 MIN_WORDS_FOR_COMMON = 100
 MAX_CHARACTER_DISTANCE = 0.2
@@ -99,20 +101,22 @@ def _distance(p: str, q: str) -> str:
     return f"sqrt(greatest(0D, aggregate({terms}, 0D, (a, b) -> a + b) / 2))"
 
 
-def language_references(profiles: DataFrame) -> DataFrame:
-    """Mean histograms of each language over its documents that pass the counting rules."""
+def language_references(profiles: DataFrame, min_documents: int = MIN_REFERENCE_DOCUMENTS) -> DataFrame:
+    """Mean histograms of each language with enough documents that pass the counting rules."""
     means = {name: ", ".join(f"avg({name}[{i}])" for i in range(n)) for name, n in
              (("characters", len(CHARACTER_CLASSES) + 1), ("common", len(_LEXICON) + 1))}
     return sqlframe.run(
         f"SELECT lang, array({means['characters']}) AS characters, array({means['common']}) AS common "
-        f"FROM {{p}} WHERE NOT base_failed AND lang IS NOT NULL GROUP BY lang", p=profiles)
+        f"FROM {{p}} WHERE NOT base_failed AND lang IS NOT NULL GROUP BY lang HAVING count(*) >= {min_documents}",
+        p=profiles)
 
 
 def judge(profiles: DataFrame, references: DataFrame) -> DataFrame:
     """Add each document's least distances to the references it is held against, and ``kept``.
 
     These are its own language's and those of ``COMMON_WORDS``; all of them if its language is
-    null. Where its language has no reference, the counting rules decide alone.
+    null. Where its language has no reference, its shares of symbols and digits are held against those
+    of all languages, whatever their letters; without any reference the counting rules decide alone.
 
     The common-word distance counts only from ``MIN_WORDS_FOR_COMMON`` words on, since short
     histograms are noise.
@@ -121,8 +125,12 @@ def judge(profiles: DataFrame, references: DataFrame) -> DataFrame:
     held_against = ("filter(languages, r -> lang IS NULL OR exists(languages, x -> x.lang = lang) "
                     f"AND (r.lang = lang OR r.lang IN ({listed})))")
     least = f"array_min(transform({held_against}, r -> {{}}))"
+    symbols, digits = (list(CHARACTER_CLASSES).index(c) for c in ("symbols", "digits"))
+    any_script = "array({0}[%d], {0}[%d], greatest(0D, 1D - {0}[%d] - {0}[%d]))" % (symbols, digits, symbols, digits)
+    by_script = _distance(any_script.format("characters"), any_script.format("r.characters"))
     measured = sqlframe.run(
-        f"SELECT *, {least.format(_distance('characters', 'r.characters'))} AS character_distance, "
+        f"SELECT *, coalesce({least.format(_distance('characters', 'r.characters'))}, "
+        f"array_min(transform(languages, r -> {by_script}))) AS character_distance, "
         f"{least.format(_distance('common', 'r.common'))} AS common_distance FROM {{p}} CROSS JOIN "
         "(SELECT collect_list(struct(lang, characters, common)) AS languages FROM {refs})",
         p=profiles, refs=references)

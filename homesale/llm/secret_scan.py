@@ -2,7 +2,8 @@
 
 Strings of one character class are read through a sliding window. The Shannon entropy of its
 characters is kept up to date from their counts as the window moves on. Stretches above the
-class's limit are reported unless an allow-list pattern explains them or known forms cover all of them.
+class's limit are reported unless known forms cover all of them. Allow-listed words are cut out before, so
+that they don't look random and don't hide what stands beside them.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ CLASSES = {
     "base64": (re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"), 3.9),
 }
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
-# Strings that look random but are no secrets: ordered alphabets, identifiers, placeholders.
-ALLOWED = re.compile(r"(?i)abcdefgh|01234567|example|placeholder|xxxx|"
-                     r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$")
+# What looks random but is no secret: ordered alphabets, identifiers, placeholders.
+ALLOWED = re.compile(r"(?i)abcdefgh|01234567|example|placeholder|xxxx+|"
+                     r"(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])")
 
 SPANS = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType())
                     .add("kind", T.StringType()))
@@ -80,8 +81,11 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     known, stretches = merged(spans), []
     for strings, least_bits in CLASSES.values():
         for m in strings.finditer(text):
-            if MIXED.match(m[0]) and not ALLOWED.search(m[0]):
-                stretches += [(m.start() + a, m.start() + b) for a, b in random_stretches(m[0], least_bits)]
+            if MIXED.match(m[0]):
+                allowed = [a.span() for a in ALLOWED.finditer(m[0])]
+                for start, end in zip([0, *(b for _, b in allowed)], [*(a for a, _ in allowed), len(m[0])]):
+                    stretches += [(m.start() + start + a, m.start() + start + b)
+                                  for a, b in random_stretches(m[0][start:end], least_bits)]
     for start, end in merged(stretches):
         before = bisect_right(known, start, key=lambda k: k[0])
         if not before or known[before - 1][1] < end:
@@ -113,5 +117,8 @@ def redacted(texts: pa.Array) -> pa.Array:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans) for every row of ``docs``; null and empty texts have no spans."""
+    """(doc_id, spans) for every row of ``docs``; null and empty texts have no spans.
+
+    Repeated rows are searched alike, an empty table gives an empty result and other columns are ignored.
+    """
     return docs.select("doc_id", secret_spans("text").alias("spans"))

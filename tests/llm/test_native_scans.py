@@ -1,6 +1,7 @@
 """Quality rules, personal data, licence notices and benchmark passages against plain Python."""
 
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -45,10 +46,13 @@ def test_every_language_has_a_reference(documents):
     texts += [" ".join(f"q{w}" for w in prose(9, 150).split()), prose(5, 150).translate(letters).replace(" ", "$$$$ ")]
     docs = documents(texts, odd=False).withColumn("lang", F.expr("IF(doc_id IN (4, 5, 6, 7, 9), 'ru', 'en')"))
     profiles = quality_rules.profile(docs).cache()
-    references = quality_rules.language_references(profiles.filter("doc_id < 8"))
+    references = quality_rules.language_references(profiles.filter("doc_id < 8"), min_documents=4)
     assert {r.doc_id for r in quality_rules.judge(profiles, references).filter("kept").collect()} == set(range(8))
     unknown = quality_rules.judge(profiles, references.filter("lang = 'en'")).filter("kept").collect()
-    assert {r.doc_id for r in unknown} == {*range(8), 9}
+    assert {r.doc_id for r in unknown} == set(range(8))
+    junk = documents([prose(i, 150) for i in range(20)] + [prose(9, 150).replace(" ", "$$$ ")], odd=False)
+    alone = quality_rules.apply_rules(junk.withColumn("lang", F.expr("IF(doc_id < 20, 'en', 'xx')")))
+    assert {r.doc_id for r in alone.filter("kept").collect()} == set(range(20))
 
 
 def test_personal_data(documents):
@@ -76,6 +80,15 @@ def test_account_numbers_end_where_their_country_says(documents):
         i: [numbers[i // 3]] for i in range(len(texts))}
 
 
+def test_texts_with_very_many_addresses(documents):
+    # All addresses here are made up for the test.
+    text = " ".join(f"a{i}@b.example" for i in range(30_000))
+    start = time.monotonic()
+    spans = personal_data.find_personal_data(documents([text], odd=False)).first().spans
+    assert time.monotonic() - start < 60 and len(spans) == 30_000
+    assert all(text[s.start:s.end] == s.text for s in spans)
+
+
 def test_context_raises_the_score(documents):
     spans = personal_data.find_personal_data(documents(["call +49 30 12345678", "x +49 30 12345678"], odd=False))
     scores = {r.doc_id: r.spans[0].score for r in spans.collect()}
@@ -107,16 +120,16 @@ def test_wrapped_license_notices(documents):
 
 def test_benchmark_passages(spark, documents):
     item = prose(7, 40)
-    items = [(1, item), (2, item), (3, "zebra quartz"), (4, None), (5, "..."), (6, prose(8, 10))]
+    items = [(1, item), (2, item), (3, "zebra quartz"), (4, None), (5, "..."), (6, prose(8, 10)), (None, prose(60, 12))]
     texts = [prose(i, 120) + " " + " ".join(item.split()[i:i + 8 + i]) + " " + prose(50 + i, 90) for i in range(6)]
-    texts += ["a Zebra, quartz! zebra", item + " " + item, prose(8, 10), "the " * 60]
+    texts += ["a Zebra, quartz! zebra", item + " " + item, prose(8, 10), "the " * 60, f"x {prose(60, 12)} y"]
     docs = documents(texts)
     windows = {}
     for item_id, text in items:
         words = letter_words(text)
         for i in range(len(words) - min(10, len(words)) + 1):
             if words:
-                windows.setdefault(tuple(words[i:i + 10]), set()).add(str(item_id))
+                windows.setdefault(tuple(words[i:i + 10]), set()).add(item_id)
     found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id INT, text STRING")).collect()
     assert len(found) == docs.count()
     by_id = {r.doc_id: r for r in found}
@@ -124,11 +137,12 @@ def test_benchmark_passages(spark, documents):
         words, hit, ids = letter_words(r.text), set(), set()
         for size in {len(w) for w in windows}:
             for i in range(len(words) - size + 1):
-                if (known := windows.get(tuple(words[i:i + size]))):
+                if known := windows.get(tuple(words[i:i + size])):
                     hit.update(range(i, i + size))
                     ids |= known
         row = by_id[r.doc_id]
-        assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(ids))
+        assert (row.n_words, row.n_hit, row["items"]) == (
+            len(words), len(hit), sorted(str(i) for i in ids if i is not None))
 
 
 def test_empty_tables(spark, documents):

@@ -7,8 +7,8 @@ and begins. A second shuffle adds up these few numbers for each word. Each range
 sorted hash arrays in the shared checkpoint folder. Workers map those files into memory and read
 only the pages they need, so the model's size is bound by storage and not by an executor's memory.
 
-A reducer holds one range at a time. ``spark.sql.shuffle.partitions`` sets the number of ranges
-and should grow with the corpus.
+A reducer holds one range at a time, and the number of ranges grows with the corpus, so the memory it
+needs doesn't. Counts that exceed 32 bits are stored apart.
 """
 
 from __future__ import annotations
@@ -28,9 +28,11 @@ from homesale.session import fresh_work_dir
 
 START, END = np.uint64(1), np.uint64(2)
 FLUSH_TOKENS = 4_000_000  # tokens that a map task counts together
+RANGE_BYTES = 64 << 20  # text whose pairs make up one range
+MOST = 2**32 - 1  # what the table of pairs can hold; larger counts are in the table of frequent pairs
 _COUNTS = 5  # how many things occur once, twice, three times, four times and in all
 # Of a word: occurrences, different words before it, and words that follow it once, twice and more often.
-WORD_COLUMNS = {"occurs": np.int64, "contexts": np.int64, "once": np.uint32, "twice": np.uint32, "often": np.uint32}
+WORD_COLUMNS = {"occurs": np.int64, "contexts": np.int64, "once": np.int64, "twice": np.int64, "often": np.int64}
 
 
 def _sequences(texts: pa.Array):
@@ -157,7 +159,10 @@ class NgramModel:
         before = np.where(context == START, 0, np.arange(1, len(token) + 1))  # each context's place in words
         total, followers = count[before], [f[before] for f in followers]
         count, contexts = count[2:], contexts[2:]
-        pair, = tables.find("pairs", mixed(context, token), np.uint32)
+        names = mixed(context, token)
+        pair = tables.find("pairs", names, np.uint32)[0].astype(np.int64)
+        if (frequent := pair == MOST).any():
+            pair[frequent], = tables.find("frequent", names[frequent], np.int64)
         taken, low = _discounts(np.array(self.pair_counts)), _discounts(np.array(self.context_counts))
         classes = np.array([*self.context_counts[:2], self.contexts_of_many])
         uniform = 1 / (self.distinct_tokens + 1)
@@ -170,10 +175,15 @@ class NgramModel:
 
 
 def train(docs: DataFrame) -> NgramModel:
-    """Count the texts of ``docs`` and store the model; null is an empty text, an end alone."""
+    """Count the texts of ``docs`` and store the model; null is an empty text, an end alone.
+
+    Repeated rows count as often as they occur, an empty table gives a model that knows no word, and
+    columns beside the text are ignored.
+    """
     spark = docs.sparkSession
     folder = fresh_work_dir(spark, "ngram-model")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
 
     def count_pairs(batches):
         held, size = [], 0
@@ -204,7 +214,10 @@ def train(docs: DataFrame) -> NgramModel:
         order, starts = _groups(pair)
         times = np.add.reduceat(_unpack(table, "times", np.uint32)[order].astype(np.int64), starts)
         first = order[starts]
-        _store(folder, f"pairs-{table['part'][0].as_py()}", pair[first], np.minimum(times, 2**32 - 1).astype(np.uint32))
+        part = table["part"][0].as_py()
+        _store(folder, f"pairs-{part}", pair[first], np.minimum(times, MOST).astype(np.uint32))
+        if (frequent := times >= MOST).any():
+            _store(folder, f"frequent-{part}", pair[first][frequent], times[frequent])
         words, place = np.unique(np.concatenate([token[first], context[first]]), return_inverse=True)
         ends, begins = np.split(place, 2)
         sums = [np.bincount(ends, times, len(words)), np.bincount(ends, minlength=len(words)),
@@ -240,7 +253,8 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for every row of ``docs``.
 
     Scores are log10 probabilities of the whole text: ``score`` by the model, ``base_score`` by
-    single words with half a count added to each. Perplexity is 10 ^ (-score / n_tokens).
+    single words with half a count added to each. Perplexity is 10 ^ (-score / n_tokens). Repeated rows are
+    scored alike, an empty table gives an empty result and other columns are ignored.
     """
     def scored(batches):
         tables = HashTables(model.folder, model.parts)

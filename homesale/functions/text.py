@@ -60,10 +60,6 @@ def null_if_missing_sql(x: str) -> str:
     return f"(CASE WHEN {x} IN ({_TOKENS_SQL}) THEN CAST(NULL AS STRING) ELSE {x} END)"
 
 
-def is_missing_sql(x: str) -> str:
-    return f"({x} IS NULL OR {x} IN ({_TOKENS_SQL}))"
-
-
 def strip_sql(x: str) -> str:
     return f"btrim({x}, {_WS_SQL})"
 
@@ -104,13 +100,6 @@ def null_if_missing(c) -> Column:
     return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def is_missing(c) -> Column:
-    """True when the text is null or a missing-value marker; never null."""
-    if isinstance(c, str):
-        return F.expr(is_missing_sql(ident(c)))
-    return c.isNull() | c.isin(*MISSING_TOKENS)
-
-
 def strip_whitespace(c) -> Column:
     """Remove leading and trailing white space, Unicode spaces and tabs included."""
     if isinstance(c, str):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homesale.functions.text import (DECIMAL_PATTERN, INTEGER_PATTERN, category_label_sql,
-                                     clean_currency_sql, ident, is_missing_sql, round_half_even,
+                                     clean_currency_sql, ident, round_half_even,
                                      sql_literal)
 from homesale.operators import sqlframe
 from homesale.operators.quality import pct_sql
@@ -25,31 +25,27 @@ OK, NO_VALUES, NOT_FOUND = "OK", "NO NUMERIC VALUES", "COLUMN NOT FOUND"
 NORMALIZED_FILTER_TEXT = "PropertyType cleaned with strip().lower() == 'residential'"
 
 
-def _type_name_sql(not_int: str, not_dec: str, present: str) -> str:
-    return (f"CASE WHEN {present} = 0 THEN 'double' WHEN {not_int} = 0 THEN 'bigint' "
-            f"WHEN {not_dec} = 0 THEN 'double' ELSE 'string' END")
+# What the values of a column are at most: none, integers, decimal numbers or text.
+_KIND_SQL = (f"CASE WHEN {{x}} IS NULL THEN 0 WHEN {{x}} RLIKE {sql_literal(INTEGER_PATTERN)} THEN 1 "
+             f"WHEN {{x}} RLIKE {sql_literal(DECIMAL_PATTERN)} THEN 2 ELSE 3 END")
 
 
-def _type_aggs(c: str, i: int) -> list[str]:
-    """Counts of present values that are not integer / not decimal literals."""
-    x = ident(c)
-    present = f"NOT {is_missing_sql(x)}"
-    return [f"count_if({present} AND NOT {x} RLIKE {sql_literal(INTEGER_PATTERN)}) AS _i{i}",
-            f"count_if({present} AND NOT {x} RLIKE {sql_literal(DECIMAL_PATTERN)}) AS _d{i}"]
+def _kind_agg(c: str, i: int) -> str:
+    return f"max({_KIND_SQL.replace('{x}', ident(c))}) AS _k{i}"
+
+
+def _type_name_sql(i: int) -> str:
+    return f"element_at(array('double', 'bigint', 'double', 'string'), coalesce(_k{i}, 0) + 1)"
 
 
 def column_types(lines: DataFrame, columns) -> DataFrame:
     """Per text column, the type a CSV reader would infer: bigint, double or string.
 
-    A column with no non-missing value is double, as a reader infers for an all-empty column.
+    Missing values are null. A column without any other is double, as a reader infers for an empty column.
     """
     columns = list(columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += _type_aggs(c, i) + [f"count_if(NOT {is_missing_sql(ident(c))}) AS _p{i}"]
-    agg = sqlframe.aggregate(lines, aggs)
-    return sqlframe.unpivot(agg, [{"column": sql_literal(c),
-                                   "dtype": _type_name_sql(f"_i{i}", f"_d{i}", f"_p{i}")}
+    agg = sqlframe.aggregate(lines, [_kind_agg(c, i) for i, c in enumerate(columns)])
+    return sqlframe.unpivot(agg, [{"column": sql_literal(c), "dtype": _type_name_sql(i)}
                                   for i, c in enumerate(columns)])
 
 
@@ -85,23 +81,21 @@ def null_profile(lines: DataFrame, columns, with_dtype: bool = True, digits: int
                  counted: str = "true") -> DataFrame:
     """Per column: the inferred type, missing count, its percent of rows and the present count.
 
-    Missing means null or a missing-value marker; any other text counts as present. Only rows that
-    meet the SQL condition ``counted`` are counted, but types come from all lines, as a reader
-    infers them before any filter.
+    Missing values are null; any text counts as present. Only rows that meet the SQL condition
+    ``counted`` are counted, but types come from all lines, as a reader infers them before any filter.
     """
     columns = list(columns)
-    aggs = [f"count_if({counted}) AS _rows"]
+    aggs = ["count_if(_counted) AS _rows"]
     for i, c in enumerate(columns):
-        missing = is_missing_sql(ident(c))
-        aggs.append(f"count_if({counted} AND {missing}) AS _m{i}")
+        aggs.append(f"count_if(_counted AND {ident(c)} IS NULL) AS _m{i}")
         if with_dtype:
-            aggs += _type_aggs(c, i) + [f"count_if(NOT {missing}) AS _p{i}"]
-    agg = sqlframe.aggregate(lines, aggs)
+            aggs.append(_kind_agg(c, i))
+    agg = sqlframe.aggregate(sqlframe.select(lines, [*map(ident, columns), f"{counted} AS _counted"]), aggs)
     rows = []
     for i, c in enumerate(columns):
         row = {"column": sql_literal(c)}
         if with_dtype:
-            row["dtype"] = _type_name_sql(f"_i{i}", f"_d{i}", f"_p{i}")
+            row["dtype"] = _type_name_sql(i)
         row["null_count"] = f"CAST(_m{i} AS BIGINT)"
         row["null_percent"] = pct_sql(f"_m{i}", "_rows", digits)
         row["non_null_count"] = f"CAST(_rows - _m{i} AS BIGINT)"

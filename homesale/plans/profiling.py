@@ -50,7 +50,8 @@ def _distribution_values(data: MarketData) -> DataFrame:
 def profile_reports(data: MarketData) -> dict[str, DataFrame]:
     cols = data.profile_columns
     n = aligned_column_count(data)
-    null_summary = null_report(data)
+    nulls = null_report(data)
+    null_summary = data.spark.createDataFrame(nulls.collect(), nulls.schema)  # one row for each column
     return {
         "raw_column_types": profiling.column_types(data.profile_lines, cols),
         "property_type_frequencies": profiling.category_frequencies(data.profile_lines),

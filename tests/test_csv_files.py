@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import random
 
 import pytest
 
@@ -58,6 +59,22 @@ def test_text_survives_and_files_are_listed(spark, files):
     assert {r.PublicRemarks for r in lines.values()} == {REMARK} and lines["B"].LotSizeAcres == "0.5"
 
 
+def test_one_file_is_read_by_many_tasks(spark, tmp_path):
+    rng = random.Random(1)
+    texts = ["".join(rng.choice(['a', 'é', '"', ',', '\n', '\n\n', '\r', ' ']) for _ in range(rng.choice([3, 9, 400]))) + "."
+             for _ in range(300)]
+    with open(tmp_path / "Sold202401.csv", "w", newline="", encoding="utf-8") as out:
+        writer = csv.writer(out, lineterminator="\r\n")
+        writer.writerows([("ListingKey", "PublicRemarks"), *enumerate(texts)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        lines = read_monthly_folder(spark, str(tmp_path)).sold_lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((int(r.ListingKey), r.PublicRemarks) for r in lines) == list(enumerate(texts))
+    assert len({r.line_id >> 33 for r in lines}) > 1
+
+
 def test_chain_from_files(spark, files, capsys):
     main(["chain", str(files / "months"), str(files / "out"), "--rates", str(files / "rates.csv"),
           "--districts", str(files / "districts.geojson")])

@@ -27,7 +27,7 @@ from homesale.llm.word_hashes import mixed, word_hashes
 from homesale.session import fresh_work_dir
 
 START, END = np.uint64(1), np.uint64(2)
-FLUSH_TOKENS = 4_000_000  # tokens that a map task counts together
+FLUSH_TOKENS = 3_000_000  # tokens that a map task counts together
 RANGE_BYTES = 64 << 20  # text whose pairs make up one range
 MOST = 2**32 - 1  # what the table of pairs can hold; larger counts are in the table of frequent pairs
 _COUNTS = 5  # how many things occur once, twice, three times, four times and in all
@@ -199,6 +199,7 @@ def train(docs: DataFrame) -> NgramModel:
 
     def counted(held):
         context, token = map(np.concatenate, zip(*held))
+        held.clear()
         pair = mixed(context, token)
         order, starts = _groups(pair)
         times = np.diff(np.append(starts, len(order))).astype(np.uint32)

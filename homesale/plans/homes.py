@@ -27,6 +27,8 @@ EARTH_KM = 6371.0
 NEAREST = 5
 # Widths in degrees of the cells searched one after the other; then the whole region is.
 SEARCH_CELLS = (0.02, 0.1, 0.5, 2.5)
+CELL_SALES = 200  # where a cell holds more similar sales than this, smaller cells are searched before
+SMALLEST_CELL = 0.0001  # about 10 m; sales in one building can't be told apart by place
 AREA_STEP = log(1.5)
 
 
@@ -168,44 +170,74 @@ def comparable_candidates(sales: DataFrame) -> DataFrame:
         FROM {s}""", s=single)
 
 
+def _place_sql(column: str, cell: float | None) -> str:
+    return f"CAST(floor({column} / {cell}) AS INT)" if cell else "0"
+
+
+def _year_sql(day: str) -> str:
+    return f"CAST(floor(datediff({day}, DATE '1970-01-01') / 365) AS INT)"
+
+
+def _area_step_sql(area: str) -> str:
+    return f"CAST(floor(ln({area}) / {AREA_STEP}) AS INT)"
+
+
+def _in_cells(sales: DataFrame, cell: float | None) -> DataFrame:
+    """Sales with the keys on which listings meet them."""
+    return sqlframe.select(sales, [
+        "*", f"{_place_sql('Latitude', cell)} AS cell_y", f"{_place_sql('Longitude', cell)} AS cell_x",
+        f"{_year_sql('day')} AS year", f"{_area_step_sql('LivingArea')} AS step"])
+
+
+def search_cells(sales: DataFrame) -> list[float]:
+    """Widths of the cells to search, the smallest first: ``SEARCH_CELLS`` and, where sales are dense, finer ones."""
+    cells = [*SEARCH_CELLS]
+    while cells[0] / 5 >= SMALLEST_CELL:
+        fullest = sqlframe.run("SELECT max(n) FROM (SELECT count(1) AS n FROM {s} GROUP BY PropertySubType, cell_y, cell_x, "
+                               "year, step)", s=_in_cells(sales, cells[0])).first()[0]
+        if (fullest or 0) <= CELL_SALES:
+            break
+        cells.insert(0, cells[0] / 5)
+    return cells
+
+
 def _nearest_within(listings: DataFrame, sales: DataFrame, cell: float | None) -> DataFrame:
     """The nearest suitable sales in a listing's cell and the eight around it (None: anywhere).
 
     Both sides also meet on a year of close dates and a step of areas, of which a listing needs
     two each at most.
     """
-    place = (lambda c: f"CAST(floor({c} / {cell}) AS INT)") if cell else (lambda c: "0")
-    around = (lambda c: f"sequence({place(c)} - 1, {place(c)} + 1)") if cell else (lambda c: "array(0)")
-    year = "CAST(floor(datediff({}, DATE '1970-01-01') / 365) AS INT)"
-    step = f"CAST(floor(ln({{}}) / {AREA_STEP}) AS INT)"
+    def around(column: str) -> str:
+        place = _place_sql(column, cell)
+        return f"sequence({place} - 1, {place} + 1)" if cell else "array(0)"
+
     return sqlframe.run(f"""
         WITH l AS (
           SELECT * FROM {{listings}}
           LATERAL VIEW explode({around('Latitude')}) a AS cell_y LATERAL VIEW explode({around('Longitude')}) b AS cell_x
-          LATERAL VIEW explode(sequence({year.format('date_sub(day, 365)')}, {year.format('date_sub(day, 1)')})) c AS year
-          LATERAL VIEW explode(sequence({step.format('LivingArea * 0.7999D')}, {step.format('LivingArea * 1.2001D')})) d AS step),
-        s AS (
-          SELECT *, {place('Latitude')} AS cell_y, {place('Longitude')} AS cell_x, {year.format('day')} AS year,
-                 {step.format('LivingArea')} AS step FROM {{sales}}),
+          LATERAL VIEW explode(sequence({_year_sql('date_sub(day, 365)')}, {_year_sql('date_sub(day, 1)')})) c AS year
+          LATERAL VIEW explode(sequence({_area_step_sql('LivingArea * 0.7999D')}, {_area_step_sql('LivingArea * 1.2001D')})) d
+            AS step),
         pairs AS (
           SELECT l.line_id, l.Latitude, s.line_id AS sale_line_id, {_distance_sql()} AS distance_km, s.ClosePrice
-          FROM l JOIN s USING (PropertySubType, cell_y, cell_x, year, step)
+          FROM l JOIN {{sales}} s USING (PropertySubType, cell_y, cell_x, year, step)
           WHERE datediff(l.day, s.day) BETWEEN 1 AND 365 AND 5 * abs(s.LivingArea - l.LivingArea) <= l.LivingArea
             AND NOT exists(s.earlier, e -> e.PropertySubType = PropertySubType
                            AND 5 * abs(e.LivingArea - l.LivingArea) <= l.LivingArea))
         SELECT * FROM (
           SELECT *, CAST(row_number() OVER (PARTITION BY line_id ORDER BY distance_km, sale_line_id) AS BIGINT) AS rank
-          FROM pairs) WHERE rank <= {NEAREST}""", listings=listings, sales=sales)
+          FROM pairs) WHERE rank <= {NEAREST}""", listings=listings, sales=_in_cells(sales, cell))
 
 
 def nearest_comparable_sales(listings: DataFrame, sales: DataFrame) -> DataFrame:
     """(line_id, rank, sale_line_id, distance_km, ClosePrice) of each listing's nearest sales.
 
     Listings look around in small cells first. One is done when its last sale is nearer than
-    anything outside those cells can be; only the others go on to wider cells.
+    anything outside those cells can be; only the others go on to wider cells. The denser the sales,
+    the smaller the first cells, so a listing in a large city doesn't meet all sales around it.
     """
     found = None
-    for cell in (*SEARCH_CELLS, None):
+    for cell in (*search_cells(sales), None):
         nearest = materialize(_nearest_within(listings, sales, cell), "nearest-sales")
         if cell:
             reach = f"{EARTH_KM}D * asin(cos(radians(Latitude)) * sin(radians({cell}D)))"

@@ -13,7 +13,7 @@ import pytest
 
 from sql_compare import assert_same_as_sql
 from homesale.operators.rates import RateCoverageError
-from homesale.plans import chain, cleaning, features, homes, ingest, outliers, profiling, rates
+from homesale.plans import chain, cleaning, deliveries, features, homes, ingest, outliers, profiling, rates
 from homesale.streaming import ingest as streaming
 
 CASES = [
@@ -32,6 +32,8 @@ CASES = [
     (homes.resold_listing_summary, homes.RESOLD_LISTING_SUMMARY_SQL),
     (homes.listing_sale_match, homes.LISTING_SALE_MATCH_SQL),
     (homes.county_months_of_supply, homes.COUNTY_MONTHS_OF_SUPPLY_SQL),
+    (deliveries.delivery_drift_report, deliveries.DELIVERY_DRIFT_REPORT_SQL),
+    (deliveries.monthly_report_revisions, deliveries.MONTHLY_REPORT_REVISIONS_SQL),
     (rates.weekly_rate_parse, rates.WEEKLY_RATE_PARSE_SQL),
     (rates.monthly_mortgage_rates, rates.MONTHLY_MORTGAGE_RATES_SQL),
     (rates.sold_rate_enrichment, rates.SOLD_RATE_ENRICHMENT_SQL),

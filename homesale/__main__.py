@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from homesale.plans import chain, cleaning, features, ingest, outliers, profiling, rates
+from homesale.plans import chain, cleaning, features, ingest, outliers, profiling, rates, valuation
 from homesale.plans.context import MarketData
 from homesale.session import build_session, passing_work_files
 
@@ -27,6 +27,7 @@ JOBS = {
     "cleaning": cleaning.cleaning_job,
     "features": features.feature_job,
     "outliers": outliers.outlier_job,
+    "values": valuation.value_job,
     "chain": chain.run_chain,
 }
 

@@ -51,9 +51,14 @@ def newest_lines(listings: DataFrame) -> DataFrame:
           FROM {{l}} GROUP BY ListingKey, IF(ListingKey IS NULL, line_id, NULL))""", l=listings)
 
 
+def current_lines(data: MarketData) -> DataFrame:
+    """The newest line of every Residential listing of ``data``."""
+    return newest_lines(_residential_listings(data))
+
+
 def current_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every Residential listing: its newest line, columns unchanged."""
-    return newest_lines(_residential_listings(MarketData.from_parquet(spark, folder, persist=False)))
+    return current_lines(MarketData.from_parquet(spark, folder, persist=False))
 
 
 def resold_listing_summary(spark: SparkSession, folder: str) -> DataFrame:

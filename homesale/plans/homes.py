@@ -210,7 +210,8 @@ def _nearest_within(listings: DataFrame, sales: DataFrame, cell: float | None) -
     """The nearest suitable sales in a listing's cell and the eight around it (None: anywhere).
 
     Both sides also meet on a year of close dates and a step of areas, of which a listing needs
-    two each at most.
+    two each at most. Both sides are shuffled: sales take far more memory than their files suggest, so
+    they must not be sent whole to the driver and every task.
     """
     def around(column: str) -> str:
         place = _place_sql(column, cell)
@@ -224,7 +225,7 @@ def _nearest_within(listings: DataFrame, sales: DataFrame, cell: float | None) -
           LATERAL VIEW explode(sequence({_area_step_sql('LivingArea * 0.7999D')}, {_area_step_sql('LivingArea * 1.2001D')})) d
             AS step),
         pairs AS (
-          SELECT l.line_id, l.Latitude, s.line_id AS sale_line_id, {_distance_sql()} AS distance_km, s.ClosePrice
+          SELECT /*+ MERGE(s) */ l.line_id, l.Latitude, s.line_id AS sale_line_id, {_distance_sql()} AS distance_km, s.ClosePrice
           FROM l JOIN {{sales}} s USING (PropertySubType, cell_y, cell_x, year, step)
           WHERE datediff(l.day, s.day) BETWEEN 1 AND 365 AND 5 * abs(s.LivingArea - l.LivingArea) <= l.LivingArea
             AND NOT exists(s.earlier, e -> e.PropertySubType = PropertySubType
@@ -246,7 +247,7 @@ def nearest_comparable_sales(listings: DataFrame, sales: DataFrame) -> DataFrame
         nearest = materialize(_nearest_within(listings, sales, cell), "nearest-sales")
         if cell:
             reach = f"{EARTH_KM}D * asin(cos(radians(Latitude)) * sin(radians({cell}D)))"
-            done = nearest.where(f"rank = {NEAREST} AND distance_km < {reach}").select("line_id")
+            done = nearest.where(f"rank = {NEAREST} AND distance_km < {reach}").select("line_id").hint("merge")
             nearest = nearest.join(done, "line_id", "left_semi")
             listings = materialize(listings.join(done, "line_id", "left_anti"), "open-listings")
         nearest = nearest.select("line_id", "rank", "sale_line_id", "distance_km", "ClosePrice")

@@ -52,3 +52,10 @@ def test_few_or_no_sales_need_no_smaller_cells(spark):
     _, sold, _, _ = _tables(spark)
     few = homes.comparable_candidates(sold.where("line_id < 100"))
     assert homes.search_cells(few) == homes.search_cells(few.limit(0)) == [*homes.SEARCH_CELLS]
+
+
+def test_sales_are_not_sent_whole_to_every_task(spark, capsys):
+    _, sold, _, listed = _tables(spark)
+    homes._nearest_within(listed, homes.comparable_candidates(sold), 0.1).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -1,11 +1,13 @@
 """Extract the main text of web pages.
 
-Most pages mark their article, and marks are the only sure guide there: copies of an article on
-other pages look just like boilerplate. On pages without such a mark, all visible text is kept
-except what repeats on the host. The visible words outside of marked articles are laid end to end, all
+Markup tells which text a page shows and, on most pages, which of it is the article. What repeats on the
+host is then left out. The visible words outside of marked articles are laid end to end, all
 places in them are sorted by the words that follow (a suffix array), and neighbours with ``MIN_RUN``
 equal words on different pages are boilerplate. Each task sorts the pages it reads and passes on one
 row for each different run, which Spark merges, so the result holds for all pages of a host.
+
+Marked articles lose such boilerplate too, if several different articles hold it. Copies of an article
+and its teasers on other pages look just like boilerplate, but stand in no other article.
 """
 
 from __future__ import annotations
@@ -277,10 +279,10 @@ def _without_runs(words: list[str], starts: list[int]) -> str:
 
 
 def drop_repeated(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text) of the pages without a marked article, less what their host repeats.
+    """(page_id, url, text) of all pages, less what their host repeats.
 
     ``pages`` has page_id, url, marked, text, rest and ``row``, which tells its rows apart. Rows that repeat
-    a page don't count as other pages.
+    a page don't count as other pages, nor do articles of equal text count as different ones.
     """
     host = "lower(coalesce(regexp_extract(url, '^[a-zA-Z]+://([^/:?#]+)', 1), ''))"
     texts = sqlframe.select(pages, ["*", f"{host} AS host", "xxhash64(page_id, url) AS page"])
@@ -288,12 +290,18 @@ def drop_repeated(pages: DataFrame) -> DataFrame:
         "SELECT run FROM {r} GROUP BY run HAVING min(low) <> max(high)",
         r=sqlframe.select(texts, ["page", "IF(marked, rest, text) AS text", "host"]).where("text <> ''").mapInArrow(
             _sorted_runs, "run BIGINT, low BIGINT, high BIGINT")), "repeated-runs")
-    unmarked = texts.where("NOT marked")
-    runs = unmarked.select("row", F.posexplode(run_names("text", "host")).alias("start", "run"))
-    return sqlframe.run("""
-        SELECT page_id, url, text, starts FROM {t} LEFT JOIN (
-          SELECT row, collect_list(start) AS starts FROM {r} LEFT SEMI JOIN {s} USING (run) GROUP BY row) USING (row)""",
-                        t=unmarked, r=runs, s=repeated).select("page_id", "url", without_runs("text", "starts").alias("text"))
+    runs = texts.select("row", "marked", F.xxhash64("text").alias("article"),
+                        F.posexplode(run_names("text", "host")).alias("start", "run")).join(repeated, "run", "left_semi")
+    in_articles = materialize(runs.where("marked"), "runs-in-articles")
+    # Written first, so that Spark knows how few pages change and needn't shuffle all texts for them.
+    starts = materialize(sqlframe.run("""
+        SELECT row, collect_list(start) AS starts FROM (
+          SELECT row, start FROM {r} WHERE NOT marked UNION ALL
+          SELECT row, start FROM {a} LEFT SEMI JOIN (
+            SELECT run FROM {a} GROUP BY run HAVING min(article) <> max(article)) USING (run)) GROUP BY row""",
+                                      r=runs, a=in_articles), "run-starts")
+    return sqlframe.run("SELECT page_id, url, text, starts FROM {t} LEFT JOIN {s} USING (row)", t=texts, s=starts).select(
+        "page_id", "url", without_runs("text", "starts").alias("text"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -305,4 +313,4 @@ def extract(pages: DataFrame) -> DataFrame:
     split = materialize(sqlframe.select(
         pages.select("page_id", "url", parsed("html").alias("p")),
         ["page_id", "url", "p.*", "monotonically_increasing_id() AS row"]), "page-texts")
-    return split.filter("marked").select("page_id", "url", "text").union(drop_repeated(split))
+    return drop_repeated(split)

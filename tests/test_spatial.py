@@ -105,6 +105,33 @@ def test_assign_district_keeps_every_row(spark):
                    (4, 0.0, 0.0, None)]
 
 
+@pytest.mark.parametrize("crs", ["EPSG:4326", "EPSG:3857"])
+def test_rows_find_their_district_without_a_shuffle(spark, capsys, crs):
+    # Made-up districts in the region: a square with a hole, its neighbour, and a triangle of two features.
+    west = [[[-120, 35], [-119, 35], [-119, 36], [-120, 36], [-120, 35]],
+            [[-119.7, 35.3], [-119.3, 35.3], [-119.3, 35.7], [-119.7, 35.3]]]
+    east = [[[-119, 35], [-118, 35], [-118, 36], [-119, 36], [-119, 35]]]
+    corner = [[[-117, 34], [-116, 34], [-116, 35], [-117, 34]]]
+    lon_lat = spark.createDataFrame([(float(x), float(y)) for s in (west, east, corner) for ring in s for x, y in ring],
+                                    "Longitude double, Latitude double")
+    moved = {(r.Longitude, r.Latitude): [r.x, r.y] for r in spatial.project_points(lon_lat, crs).collect()}
+    shape = lambda rings: json.dumps({"type": "Polygon", "coordinates": [[moved[tuple(map(float, p))] for p in r] for r in rings]})
+    districts = parse_district_areas(spark.createDataFrame(
+        [(i, name, "Unified", crs, shape(s)) for i, (name, s) in enumerate(
+            [("West", west), ("East", east), ("Corner", corner), ("Corner", corner)])],
+        "feature_id bigint, DistrictName string, DistrictType string, crs string, geometry string"))
+    rng = random.Random(5)
+    places = [(rng.uniform(-121, -115.5), rng.uniform(33.5, 36.5)) for _ in range(600)] + [(-119.0, 35.5), (None, 35.5), (0.0, 0.0)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(places * 2)], "id int, Longitude double, Latitude double")
+    pairs = spatial.district_pairs(rows, districts).cache()
+    got = spatial.assign_district(rows, pairs, districts=districts)
+    assert sorted(got.collect()) == sorted(spatial.assign_district(rows, pairs).collect())
+    assert {r.DistrictName for r in got.collect()} == {"West", "East", "Corner", None}
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_crowded_region_spreads_over_many_cells(spark):
     # A made-up star with slanted edges; nine tenths of the points lie in one small corner of it.
     star = [[math.cos(a * math.pi / 5) * (10 - 6 * (a % 2)), math.sin(a * math.pi / 5) * (10 - 6 * (a % 2))] for a in range(10)]

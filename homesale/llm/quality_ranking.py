@@ -2,7 +2,9 @@
 
 The Bradley-Terry model says that a good document beats a poor one with a chance that depends on
 the difference of their strengths. A strength is a weighted sum of text features, so the weights
-are fitted by logistic loss on feature differences. The cut lies at the quantile of the training
+are fitted by logistic loss on feature differences. All labelled documents take part: they are dealt into
+small groups, in which every good document meets every poor one, so the work grows with their number and
+not with its square. The cut lies at the quantile of the training
 strengths that equals the share of poor documents, and scores are placed around it.
 """
 
@@ -17,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homesale.functions.text import ident
+from homesale.operators import sqlframe
+from homesale.operators.quantiles import exact_quantiles
+from homesale.sources.sinks import materialize
 
-MAX_LABELLED = 20_000  # labelled documents that the weights are fitted on
-PAIRS = 200_000
+GROUP = 256  # documents of the more frequent quality in a group
+OPPONENTS = 64  # documents of the other quality there, at least
 CUT_SCORE = 0.3  # score of a document exactly at the cut
 
 _CLASSES = np.zeros((256, 6))
@@ -54,23 +59,58 @@ class Ranking:
 
     def score(self, text: str) -> Column:
         """Score from 0 to 1 of the text column; ``CUT_SCORE`` and more means good."""
-        terms = ", ".join(f"{w!r}D" for w in self.weights)
-        strength = F.aggregate(F.zip_with(features(F.col(ident(text))), F.expr(f"array({terms})"),
-                                          lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
         odds = CUT_SCORE / (1 - CUT_SCORE)
-        return 1 / (1 + F.exp(F.lit(self.cut) - strength) / odds)
+        return 1 / (1 + F.exp(F.lit(self.cut) - strength(features(F.col(ident(text))), self.weights)) / odds)
 
 
-def fit_pairs(good: np.ndarray, poor: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Weights that make good rows beat poor ones, by Newton steps over random pairs."""
-    rng = np.random.default_rng(0)
-    difference = good[rng.integers(0, len(good), PAIRS)] - poor[rng.integers(0, len(poor), PAIRS)]
-    weights = np.zeros(good.shape[1])
+def strength(values: Column, weights) -> Column:
+    terms = ", ".join(f"{float(w)!r}D" for w in weights)
+    return F.aggregate(F.zip_with(values, F.expr(f"array({terms})"), lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+
+
+def dealt_groups(known: DataFrame, good: int, poor: int) -> DataFrame:
+    """(good, poor): the features of each group's documents, end to end.
+
+    ``known`` has quality and x, for ``good`` and ``poor`` documents. Each one is in a group; those of the rarer
+    quality are in several if there are too few of them.
+    """
+    groups = -(-max(good, poor) // GROUP)
+    copies = min(groups, -(-OPPONENTS * groups // min(good, poor)))
+    return sqlframe.run(f"""
+        SELECT flatten(sort_array(collect_list(IF(quality = 1, x, NULL)))) AS good,
+               flatten(sort_array(collect_list(IF(quality = 0, x, NULL)))) AS poor
+        FROM (SELECT *, explode(sequence(1, IF(quality = {int(good < poor)}, {copies}, 1))) AS copy FROM {{k}})
+        GROUP BY (pmod(xxhash64(doc_id, x), {groups}) + copy) % {groups}""", k=known)
+
+
+def _slopes(weights: np.ndarray):
+    """For each group: its number of pairs, then slope and curvature of their summed loss at ``weights``."""
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def slopes(goods: pa.Array, poors: pa.Array) -> pa.Array:
+        out = []
+        for group in zip(goods, poors):
+            good, poor = (side.values.to_numpy().reshape(-1, len(weights)) for side in group)
+            lose = 1 / (1 + np.exp(np.clip((good @ weights)[:, None] - poor @ weights, -30, 30)))
+            slope = lose.sum(1) @ good - lose.sum(0) @ poor
+            spread = lose * (1 - lose)
+            crossed = good.T @ spread @ poor
+            curve = (good.T * spread.sum(1)) @ good + (poor.T * spread.sum(0)) @ poor - crossed - crossed.T
+            out.append([float(lose.size), *slope.tolist(), *curve.ravel().tolist()])
+        return pa.array(out, pa.list_(pa.float64()))
+
+    return slopes("good", "poor")
+
+
+def fit_pairs(groups: DataFrame, size: int, ridge: float = 1e-3) -> np.ndarray:
+    """Weights of ``size`` features that make good documents beat the poor ones of their group, by Newton steps."""
+    weights = np.zeros(size)
     for _ in range(25):
-        lose = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ lose / PAIRS - ridge * weights
-        curve = (difference * (lose * (1 - lose))[:, None]).T @ difference / PAIRS
-        step = np.linalg.solve(curve + ridge * np.eye(len(weights)), slope)
+        # Decimal sums don't depend on the order in which groups are added.
+        sums = sqlframe.run("SELECT i, CAST(sum(CAST(v AS DECIMAL(28, 12))) AS DOUBLE) FROM {g} LATERAL VIEW posexplode(s) e AS i, v "
+                            "GROUP BY i ORDER BY i", g=groups.select(_slopes(weights).alias("s"))).collect()
+        pairs, *rest = (r[1] for r in sums)
+        slope, curve = np.array(rest[:size]) / pairs, np.array(rest[size:]).reshape(size, size) / pairs
+        step = np.linalg.solve(curve + ridge * np.eye(size), slope - ridge * weights)
         weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
@@ -78,19 +118,18 @@ def fit_pairs(good: np.ndarray, poor: np.ndarray, ridge: float = 1e-3) -> np.nda
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Ranking:
-    """Fit a ranking from documents (doc_id, text) and labels (doc_id, quality 0 or 1).
+    """Fit a ranking from documents (doc_id, text) and all their labels (doc_id, quality 0 or 1).
 
-    At most ``MAX_LABELLED`` labels take part, chosen by a hash of the id. Without both good and
-    poor documents there is nothing to learn: every document then scores above the cut.
+    Without both good and poor documents there is nothing to learn: every document then scores above the cut.
     """
-    chosen = (labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
-              .distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(MAX_LABELLED))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "quality", features("text")).collect())
-    rows.sort()
-    is_good = np.array([r[1] == 1 for r in rows], bool)
-    if is_good.all() or not is_good.any():
-        return Ranking((0.0,) * len(text_features(b"")), -1.0)
-    table = np.array([r[2] for r in rows])
-    weights = fit_pairs(table[is_good], table[~is_good])
-    return Ranking(tuple(map(float, weights)), float(np.quantile(table @ weights, 1 - is_good.mean())))
+    marked = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
+    # Features are taken before the join, which would shuffle whole texts otherwise.
+    known = materialize(docs.select("doc_id", features("text").alias("x")).join(marked, "doc_id"), "labelled-features")
+    good, poor = known.selectExpr("count_if(quality = 1)", "count_if(quality = 0)").first()
+    size = len(text_features(b""))
+    if not good or not poor:
+        return Ranking((0.0,) * size, -1.0)
+    weights = fit_pairs(materialize(dealt_groups(known, good, poor), "quality-groups"), size)
+    strengths = known.select(strength(F.col("x"), weights).alias("strength"))
+    cut = exact_quantiles(strengths, ["strength"], [poor / (good + poor)]).first()["value"]
+    return Ranking(tuple(map(float, weights)), cut)

@@ -6,10 +6,11 @@ import csv
 import json
 import random
 
+import pyarrow as pa
 import pytest
 
 from homesale.__main__ import main
-from homesale.sources.csv_files import read_monthly_folder
+from homesale.sources.csv_files import ROWS_AT_ONCE, in_small_parts, read_monthly_folder
 from homesale.sources.extracts import LISTING_COLUMNS, SOLD_COLUMNS
 
 REMARK = ' He said "yes", a\\b,\nthen left; é '
@@ -87,3 +88,10 @@ def test_folder_without_sold_files(spark, tmp_path):
     (tmp_path / "Listing202401.csv").write_text("ListingKey\n1\n")
     with pytest.raises(FileNotFoundError):
         read_monthly_folder(spark, str(tmp_path))
+
+
+def test_wide_rows_become_python_values_in_small_parts():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(a, b))}) for a, b in ((0, 10_000), (10_000, 10_001))]
+    parts = list(in_small_parts(batches))
+    assert max(p.num_rows for p in parts) <= ROWS_AT_ONCE
+    assert [n for p in parts for n in p.column(0).to_pylist()] == list(range(10_001))

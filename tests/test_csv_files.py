@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from homesale.__main__ import main
-from homesale.sources.csv_files import ROWS_AT_ONCE, in_small_parts, read_monthly_folder
+from homesale.sources.csv_files import ROWS_AT_ONCE, _read_records, in_small_parts, read_monthly_folder
 from homesale.sources.extracts import LISTING_COLUMNS, SOLD_COLUMNS
 
 REMARK = ' He said "yes", a\\b,\nthen left; é '
@@ -95,3 +95,9 @@ def test_wide_rows_become_python_values_in_small_parts():
     parts = list(in_small_parts(batches))
     assert max(p.num_rows for p in parts) <= ROWS_AT_ONCE
     assert [n for p in parts for n in p.column(0).to_pylist()] == list(range(10_001))
+
+
+def test_work_files_of_whole_records_are_strongly_compressed(spark, files):
+    records = _read_records(spark, [str(files / "months" / "Sold202401.csv")])
+    assert records.count() == 2
+    assert records.inputFiles() and all(f.endswith(".zstd.parquet") for f in records.inputFiles())

@@ -35,6 +35,16 @@ def test_broken_write_leaves_the_earlier_edition(spark, tmp_path):
     assert (reader.count(), read_table(spark, path).count()) == (5, 7)
 
 
+def test_texts_that_come_again_are_stored_once(spark, tmp_path):
+    # 40 blocks of 1,000 rows, each with 100 texts of its own. The texts are made up for the test.
+    rows = spark.range(0, 40_000, 1, 1).selectExpr("id", "100 * (id div 1000) + id % 100 AS text")
+    parts = ", ".join(f"sha2(concat(text, '-{i}'), 512)" for i in range(8))
+    written = write_table(rows.selectExpr("id", f"concat({parts}) AS text"), str(tmp_path / "table"))
+    size = sum(os.path.getsize(os.path.join(written, f)) for f in os.listdir(written))
+    assert size < 0.75 * 4_000 * 8 * 128
+    assert read_table(spark, written).selectExpr("count(text)", "count(DISTINCT text)").first() == (40_000, 4_000)
+
+
 def test_readers_find_the_last_accepted_edition(spark, data_root, tmp_path):
     data = MarketData.from_parquet(spark, os.path.join(data_root, "sf0.001"), persist=False)
     for dataset in ("sold", "listing"):
